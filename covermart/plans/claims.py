@@ -18,7 +18,10 @@ from covermart.operators.latest import latest_element
 from covermart.sources.mart import Mart
 
 SUM = DecimalType(28, 2)
-ZERO = F.lit(0).cast(SUM)
+
+
+def _zero():
+    return F.lit(0).cast(SUM)
 
 
 def _versions_by(as_of: int) -> Column:
@@ -125,8 +128,8 @@ def claim_payments_net(m: Mart) -> DataFrame:
                     F.count(F.when(is_rev, F.lit(1))).alias("_rn")))
     subs = m.sub_claim.select(F.col("locator").alias("sub_claim_locator"), "claim_locator")
     per_claim = (per_sub.join(subs, "sub_claim_locator").groupBy("claim_locator", "reserve_type")
-                 .agg(F.coalesce(F.sum("_g"), ZERO).cast(SUM).alias("gross_amount"),
-                      F.coalesce(F.sum("_r"), ZERO).cast(SUM).alias("reversed_amount"),
+                 .agg(F.coalesce(F.sum("_g"), _zero()).cast(SUM).alias("gross_amount"),
+                      F.coalesce(F.sum("_r"), _zero()).cast(SUM).alias("reversed_amount"),
                       F.sum("_gn").cast("bigint").alias("payable_count"),
                       F.sum("_rn").cast("bigint").alias("reversal_count")))
     return per_claim.select("claim_locator", "reserve_type", "gross_amount", "reversed_amount",
@@ -213,7 +216,7 @@ def loss_ratio_by_product(m: Mart, start: int = D.H1_START, end: int = D.YEAR_EN
     earned = (per_policy.join(pol, "policy_locator").groupBy("product_name")
               .agg(F.sum("_earned").alias("_earned")))
     out = paid.join(earned, "product_name", "full").select(
-        "product_name", F.coalesce("_paid", ZERO).cast(SUM).alias("paid_amount"),
+        "product_name", F.coalesce("_paid", _zero()).cast(SUM).alias("paid_amount"),
         F.coalesce(F.col("_earned").cast("double"), F.lit(0.0)).alias("earned_premium"))
     return (out.filter((F.col("paid_amount") != 0) | (F.col("earned_premium") != 0))
             .withColumn("loss_ratio", F.when(F.col("earned_premium") != 0,

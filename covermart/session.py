@@ -6,6 +6,7 @@ notebooks) apply these once when they build the session.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -63,8 +64,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """Folder for a job's written tables: ``covermart.output.dir`` if set,
-    else a subfolder of the shared checkpoint folder."""
+def work_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Folder for a job's written tables: under ``covermart.output.dir`` if
+    set, else under the shared checkpoint folder. ``source`` (the input
+    location) keys the folder, so jobs over different inputs never share
+    tables or stream checkpoints."""
     base = spark.conf.get("covermart.output.dir", None) or checkpoint_dir(spark) + "/covermart"
-    return f"{base.rstrip('/')}/{name}"
+    folder = f"{base.rstrip('/')}/{name}"
+    if source is not None:
+        folder += "/" + hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return folder
