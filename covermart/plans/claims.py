@@ -205,8 +205,8 @@ def loss_ratio_by_product(m: Mart, start: int = D.H1_START, end: int = D.YEAR_EN
     paid = (per_sub.join(subs, "sub_claim_locator").join(claims, "claim_locator")
             .groupBy("product_name").agg(F.sum("_paid").alias("_paid")))
     period = F.col("end_timestamp") - F.col("start_timestamp")
-    earned_piece = (F.col("premium") * overlap_ms("start_timestamp", "end_timestamp", start, end)
-                    .cast(DecimalType(20, 0)) / period.cast(DecimalType(20, 0)))
+    earned_piece = (F.col("premium").cast("double")
+                    * overlap_ms("start_timestamp", "end_timestamp", start, end) / period)
     per_policy = (m.peril_characteristics
                   .filter(F.col("issued_timestamp").isNotNull() & F.col("replaced_timestamp").isNull()
                           & (F.col("end_timestamp") > F.col("start_timestamp"))
@@ -217,7 +217,7 @@ def loss_ratio_by_product(m: Mart, start: int = D.H1_START, end: int = D.YEAR_EN
               .agg(F.sum("_earned").alias("_earned")))
     out = paid.join(earned, "product_name", "full").select(
         "product_name", F.coalesce("_paid", _zero()).cast(SUM).alias("paid_amount"),
-        F.coalesce(F.col("_earned").cast("double"), F.lit(0.0)).alias("earned_premium"))
+        F.coalesce(F.col("_earned"), F.lit(0.0)).alias("earned_premium"))
     return (out.filter((F.col("paid_amount") != 0) | (F.col("earned_premium") != 0))
             .withColumn("loss_ratio", F.when(F.col("earned_premium") != 0,
                                              F.col("paid_amount").cast("double") / F.col("earned_premium"))))

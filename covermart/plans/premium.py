@@ -93,8 +93,8 @@ def earned_premium_by_month(m: Mart, offset: str = D.REPORT_OFFSET) -> DataFrame
     premium evenly over its coverage in milliseconds.
 
     A version is expanded into the months it touches (bounded by its term),
-    each piece is computed in decimal, and the pieces are summed per policy
-    and month before the policy join.
+    each piece is computed in double precision, and the pieces are summed
+    per policy and month before the policy join.
     """
     pc = (m.peril_characteristics
           .filter(F.col("issued_timestamp").isNotNull() & F.col("replaced_timestamp").isNull()
@@ -108,12 +108,11 @@ def earned_premium_by_month(m: Mart, offset: str = D.REPORT_OFFSET) -> DataFrame
                                   F.col("_m.month_end")).alias("_ov"))
              .filter(F.col("_ov") > 0)
              .select("policy_locator", "month",
-                     (F.col("premium") * F.col("_ov").cast(DecimalType(20, 0))
-                      / F.col("_period").cast(DecimalType(20, 0))).alias("_earned")))
+                     (F.col("premium").cast("double") * F.col("_ov") / F.col("_period")).alias("_earned")))
     per_policy = piece.groupBy("policy_locator", "month").agg(F.sum("_earned").alias("_earned"))
     return (per_policy.join(_policies(m, "product_name", "currency"), "policy_locator")
             .groupBy("product_name", "currency", "month")
-            .agg(F.sum("_earned").cast("double").alias("earned_premium")))
+            .agg(F.sum("_earned").alias("earned_premium")))
 
 
 def earned_premium(m: Mart, as_of: int = D.AS_OF) -> DataFrame:
