@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from covermart.operators.dedupe import rows_of_keys, split_conflicts
 from covermart.plans.quality import reference_columns, reference_keys, reference_target
+from covermart.session import checkpoint_dir
 from covermart.sources.mart import Mart
 from covermart.sources.schemas import SCHEMAS, TABLES
 
@@ -60,10 +61,15 @@ def mart_load(m: Mart, out_dir: str) -> DataFrame:
     written tables.
     """
     spark: SparkSession = m.policy.sparkSession
-    keys = reference_keys(m)
+    checkpoint_dir(spark)
+    # Every table's checks read the same key sets: materialise them once in
+    # the shared checkpoint folder instead of rescanning the mart per table.
+    keys = reference_keys(m).checkpoint(eager=True)
     counts = []
     for table in TABLES:
-        checked = _checked(m, table, keys)
+        # Written twice (kept and quarantined rows): checkpoint the checked
+        # rows once rather than recompute the de-duplication and joins.
+        checked = _checked(m, table, keys).checkpoint(eager=True)
         (checked.filter(F.col("_reason").isNull()).drop("_reason")
          .write.mode("overwrite").parquet(f"{out_dir}/{table}"))
         (checked.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
