@@ -64,8 +64,9 @@ def compare(df, root: str, sql: str, ordered_by: list[str] | None = None) -> lis
         problems.append(f"rows differ ({len(got)} vs {len(expected)}): extra {extra} missing {missing}")
     if ordered_by and not problems:
         idx = [cols.index(c) for c in ordered_by]
-        keys = [tuple(normalize(r[i]) for i in idx) for r in got]
-        flat = [tuple(("~",) if k is None else k for k in key) for key in keys]
-        if any(a > b for a, b in zip(flat, flat[1:])):
+        # Ascending with NULLs first, as Spark sorts; Python compares strings by
+        # code point, which is the order of their UTF-8 bytes.
+        keys = [tuple((0,) if r[i] is None else (1, r[i]) for i in idx) for r in got]
+        if any(a > b for a, b in zip(keys, keys[1:])):
             problems.append(f"not ordered by {ordered_by}")
     return problems
