@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from covermart import defaults as D
 from covermart.plans import claims, conform, coverage, fields, ledger, policies, premium, quality
 from covermart.session import work_dir
+from covermart.sinks.csv import write_csv_report
+from covermart.sinks.pack import pack_files
 from covermart.sinks.pack import report_pack as _report_pack
 from covermart.sources.mart import Mart
 from covermart.streaming import claims as claim_state
@@ -23,12 +26,23 @@ def _mart(spark: SparkSession, root: str) -> Mart:
 
 
 # ---- coverage -------------------------------------------------------------
+def _written(spark: SparkSession, root: str, report: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as the stamped CSV file of ``report`` and return ``df``."""
+    file_name = dict(pack_files(D.WINDOW_START, D.WINDOW_END))[report]
+    if report == "on_risk_report":
+        file_name = f"on_risk_report_{D.AS_OF}.csv"
+    write_csv_report(df, f"{work_dir(spark, 'reports', root)}/{file_name}")
+    return df
+
+
 def on_risk_report(spark: SparkSession, root: str) -> DataFrame:
-    return coverage.on_risk_report(_mart(spark, root))
+    """The on-risk report at the sample instant, also written as ``on_risk_report_<as_of>.csv``."""
+    return _written(spark, root, "on_risk_report", coverage.on_risk_report(_mart(spark, root)))
 
 
 def all_policies_report(spark: SparkSession, root: str) -> DataFrame:
-    return coverage.all_policies_report(_mart(spark, root))
+    """The all-policies report of the sample window, also written as a stamped CSV file."""
+    return _written(spark, root, "all_policies_report", coverage.all_policies_report(_mart(spark, root)))
 
 
 def in_force_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -151,11 +165,15 @@ def approx_premium_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- ledger and billing ---------------------------------------------------
 def financial_transactions_report(spark: SparkSession, root: str) -> DataFrame:
-    return ledger.financial_transactions_report(_mart(spark, root))
+    """Ledger lines of the sample window, also written as ``financial_txns_<start>-<end>.csv``."""
+    return _written(spark, root, "financial_transactions_report",
+                    ledger.financial_transactions_report(_mart(spark, root)))
 
 
 def transaction_financial_impact_report(spark: SparkSession, root: str) -> DataFrame:
-    return ledger.transaction_financial_impact_report(_mart(spark, root))
+    """Financial impact of the sample window, also written as a stamped CSV file."""
+    return _written(spark, root, "transaction_financial_impact_report",
+                    ledger.transaction_financial_impact_report(_mart(spark, root)))
 
 
 def paid_financial_transactions(spark: SparkSession, root: str) -> DataFrame:

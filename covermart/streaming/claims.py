@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from covermart.operators.latest import latest_element
 from covermart.session import checkpoint_dir
@@ -66,8 +67,11 @@ def upsert_claim_state(claims: DataFrame, table_path: str) -> DataFrame:
     else:
         current = spark.createDataFrame([], STATE_SCHEMA)
     checkpoint_dir(spark)
-    merged = merge_claims(current, incoming).checkpoint(eager=True)
+    # Persisting first lets the eager checkpoint compute the merge once.
+    staged = merge_claims(current, incoming).persist(StorageLevel.MEMORY_AND_DISK)
+    merged = staged.checkpoint(eager=True)
     merged.write.mode("overwrite").parquet(table_path)
+    staged.unpersist()
     return spark.read.parquet(table_path)
 
 
