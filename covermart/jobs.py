@@ -151,6 +151,10 @@ def unearned_premium_by_product(spark: SparkSession, root: str) -> DataFrame:
     return premium.unearned_premium_by_product(_mart(spark, root))
 
 
+def unearned_premium_rollforward(spark: SparkSession, root: str) -> DataFrame:
+    return premium.unearned_premium_rollforward(_mart(spark, root))
+
+
 def retroactive_premium_changes(spark: SparkSession, root: str) -> DataFrame:
     return premium.retroactive_premium_changes(_mart(spark, root))
 
@@ -245,6 +249,10 @@ def claim_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     return claims.claim_lifecycle(_mart(spark, root))
 
 
+def claim_severity_by_peril(spark: SparkSession, root: str) -> DataFrame:
+    return claims.claim_severity_by_peril(_mart(spark, root))
+
+
 def claim_frequency_by_product(spark: SparkSession, root: str) -> DataFrame:
     return claims.claim_frequency_by_product(_mart(spark, root))
 

@@ -221,3 +221,26 @@ def loss_ratio_by_product(m: Mart, start: int = D.H1_START, end: int = D.YEAR_EN
     return (out.filter((F.col("paid_amount") != 0) | (F.col("earned_premium") != 0))
             .withColumn("loss_ratio", F.when(F.col("earned_premium") != 0,
                                              F.col("paid_amount").cast("double") / F.col("earned_premium"))))
+
+
+def claim_severity_by_peril(m: Mart, offset: str = D.REPORT_OFFSET) -> DataFrame:
+    """Net paid per claim by peril name and accident year, the severity half of
+    frequency times severity.
+
+    Accident year as in :func:`loss_development_triangle` (incident of the
+    highest-id revision; claims without revisions are left out). Payables
+    are summed per sub-claim before joining claims and perils.
+    """
+    latest = latest_element(F.col("versions"), ["id"])
+    claims_ = (m.claim.select(F.col("locator").alias("claim_locator"),
+                              local_year(latest["incident_timestamp"], offset).alias("accident_year"))
+               .filter(F.col("accident_year").isNotNull()))
+    per_sub = m.claim_payable.groupBy("sub_claim_locator").agg(F.sum("amount").alias("_paid"))
+    subs = m.sub_claim.select(F.col("locator").alias("sub_claim_locator"), "claim_locator", "peril_locator")
+    perils = m.perils().select("peril_locator", "peril_name")
+    return (per_sub.join(subs, "sub_claim_locator").join(claims_, "claim_locator")
+            .join(perils, "peril_locator")
+            .groupBy("peril_name", F.col("accident_year").cast("int").alias("accident_year"))
+            .agg(F.count_distinct("claim_locator").alias("claim_count"),
+                 F.sum("_paid").cast(SUM).alias("net_paid"))
+            .withColumn("severity", F.col("net_paid").cast("double") / F.col("claim_count")))

@@ -247,3 +247,35 @@ def approx_premium_quantiles(m: Mart, accuracy: int = 10_000) -> DataFrame:
     return (named.groupBy("peril_name").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("peril_name", "n", F.col("_q")[0].cast(money).alias("p50"),
                     F.col("_q")[1].cast(money).alias("p90"), F.col("_q")[2].cast(money).alias("p99")))
+
+
+def unearned_premium_rollforward(m: Mart, offset: str = D.REPORT_OFFSET) -> DataFrame:
+    """Per product, currency and month: opening unearned premium, premium
+    written (issued) and earned in the month, and closing unearned premium.
+
+    Written and earned follow :func:`written_premium_by_month` and
+    :func:`earned_premium_by_month` over current issued versions; closing
+    unearned is cumulative written minus cumulative earned, to six decimal
+    places. The running sums
+    are windows over the monthly totals (a handful of rows per product and
+    currency), never over detail rows.
+    """
+    written = written_premium_by_month(m, offset).select(
+        "product_name", "currency", "month", F.col("gwp").alias("written_premium"))
+    earned = earned_premium_by_month(m, offset)
+    monthly = (written.join(earned, ["product_name", "currency", "month"], "full")
+               .select("product_name", "currency", "month",
+                       F.coalesce("written_premium", F.lit(0).cast(SUM)).alias("written_premium"),
+                       F.coalesce("earned_premium", F.lit(0.0)).alias("earned_premium")))
+    upto = (Window.partitionBy("product_name", "currency").orderBy("month")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    closing = (F.sum(F.col("written_premium").cast("double")).over(upto)
+               - F.sum("earned_premium").over(upto))
+    # Balances are differences of running double sums; six places drop the
+    # floating-point residue (a balance of 1e-12 is zero).
+    return (monthly.withColumn("_closing", closing)
+            .withColumn("closing_unearned", F.round("_closing", 6))
+            .withColumn("opening_unearned", F.round(F.col("_closing") - F.col("written_premium").cast("double")
+                                                    + F.col("earned_premium"), 6))
+            .select("product_name", "currency", "month", "opening_unearned", "written_premium",
+                    "earned_premium", "closing_unearned"))
