@@ -117,21 +117,26 @@ class Mart:
     def ledger(self, *cols: str) -> DataFrame:
         """Ledger lines with ``id`` and ``cols``, one row per ``id``.
 
-        Rows equal in ``id`` are copies of one delivered line, so keeping any
-        one per id is exact. Projecting first keeps the shuffle narrow.
+        Rows equal in ``id`` are identical copies of one delivered line, so
+        the distinct projected rows are exactly one per id. ``distinct`` plans
+        as a hash aggregate on the projected columns (``dropDuplicates`` on
+        ``id`` alone would keep ``first()`` of every string column, which
+        Spark can only do with a sort-based aggregate); projecting first
+        keeps the shuffle narrow.
         """
         wanted = ["id"] + [c for c in cols if c != "id"]
         df = self.table("financial_transaction").select(*wanted)
-        return df if self.deduplicated else df.dropDuplicates(["id"])
+        return df if self.deduplicated else df.distinct()
 
     def fields(self, *cols: str, include_groups: bool = False) -> DataFrame:
-        """Custom-field rows (group markers left out unless asked), one per ``id``."""
+        """Custom-field rows (group markers left out unless asked), one per ``id``
+        (rows equal in ``id`` are identical copies)."""
         df = self.table("characteristics_field")
         if not include_groups:
             df = df.filter(~F.col("is_group"))
         if cols:
             df = df.select("id", *[c for c in cols if c != "id"])
-        return df if self.deduplicated else df.dropDuplicates(["id"])
+        return df if self.deduplicated else df.distinct()
 
     def perils(self) -> DataFrame:
         """One row per peril: the elements of ``exposure.perils`` with their exposure."""
