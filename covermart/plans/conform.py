@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from covermart.operators.dedupe import rows_of_keys, split_conflicts
-from covermart.plans.quality import reference_columns, reference_keys, reference_target
+from covermart.plans.quality import dangling_values, reference_columns, reference_target
 from covermart.sources.mart import Mart
 from covermart.sources.schemas import SCHEMAS, TABLES
 
@@ -33,28 +33,24 @@ def write_ledger_dedupe(m: Mart, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/conformed")
 
 
-def _checked(m: Mart, table: str, keys: DataFrame) -> DataFrame:
+def _checked(m: Mart, table: str, missing: DataFrame) -> DataFrame:
     """Distinct rows of ``table`` with ``_reason``: NULL when the row is kept,
     else the failed checks (missing key, dangling reference columns).
 
-    For each reference column only its distinct values are matched against
-    the key sets (a partial aggregate, then an anti-join), leaving the few
-    values that name nothing. Rows are then flagged by joining that small
-    set, which adaptive execution broadcasts when it is small, so the table
-    itself is not shuffled for the reference checks.
+    ``missing`` holds the few reference values that name nothing; rows are
+    flagged by joining that small set, which adaptive execution broadcasts,
+    so the table is shuffled only for its de-duplication.
     """
     raw = m.table(table)
     df = raw.dropDuplicates()
     key = SCHEMAS[table].fieldNames()[0]
     reasons = [F.when(F.col(key).isNull(), F.lit("missing_key"))]
     for i, c in enumerate(reference_columns(raw, table)):
-        target = reference_target(table, c)
-        values = (raw.filter(F.col(c).isNotNull())
-                  .select(target.alias("target"), F.col(c).alias("key")).distinct())
-        missing = (values.join(keys, ["target", "key"], "left_anti")
-                   .select(F.col("target").alias(f"_t{i}"), F.col("key").alias(f"_k{i}"),
-                           F.lit(True).alias(f"_bad{i}")))
-        df = df.join(missing, (target == F.col(f"_t{i}")) & (F.col(c) == F.col(f"_k{i}")), "left")
+        bad = (missing.filter((F.col("table_name") == table) & (F.col("column_name") == c))
+               .select(F.col("target").alias(f"_t{i}"), F.col("key").alias(f"_k{i}"),
+                       F.lit(True).alias(f"_bad{i}")))
+        df = df.join(bad, (reference_target(table, c) == F.col(f"_t{i}")) & (F.col(c) == F.col(f"_k{i}")),
+                     "left")
         reasons.append(F.when(F.col(f"_bad{i}"), F.lit(f"dangling:{c}")))
     reason = F.concat_ws(",", *reasons)
     out = df.withColumn("_reason", F.when(reason != "", reason))
@@ -71,14 +67,15 @@ def mart_load(m: Mart, out_dir: str) -> DataFrame:
     written tables.
     """
     spark: SparkSession = m.policy.sparkSession
-    # Every table's checks read the same key sets: keep them persisted (Spark
-    # recomputes lost blocks from the scans) instead of rescanning per table.
-    keys = reference_keys(m).persist(StorageLevel.MEMORY_AND_DISK)
+    # One pass over all reference columns finds the values that name
+    # nothing; the set is small and kept persisted (Spark recomputes lost
+    # blocks from the scans) for every table's checks.
+    missing = dangling_values(m).persist(StorageLevel.MEMORY_AND_DISK)
     counts = []
     for table in TABLES:
         # Written twice (kept and quarantined rows): persist the checked rows
         # so the de-duplication and checks run once.
-        checked = _checked(m, table, keys).persist(StorageLevel.MEMORY_AND_DISK)
+        checked = _checked(m, table, missing).persist(StorageLevel.MEMORY_AND_DISK)
         (checked.filter(F.col("_reason").isNull()).drop("_reason")
          .write.mode("overwrite").parquet(f"{out_dir}/{table}"))
         (checked.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
@@ -94,7 +91,7 @@ def mart_load(m: Mart, out_dir: str) -> DataFrame:
     stats = (reduce(DataFrame.unionByName, counts).groupBy("table_name")
              .agg(metric("read").alias("rows_read"), metric("kept").alias("rows_kept"),
                   metric("quarantined").alias("rows_quarantined")))
-    keys.unpersist()
+    missing.unpersist()
     stats = listed.join(stats, "table_name", "left").fillna(0)
     return stats.select("table_name", "rows_read",
                         (F.col("rows_read") - F.col("rows_kept") - F.col("rows_quarantined")).alias("rows_repeated"),

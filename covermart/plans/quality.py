@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covermart.operators.intervals import overlapping_pairs
@@ -50,31 +50,48 @@ def reference_keys(m: Mart) -> DataFrame:
     return keys.filter(F.col("key").isNotNull()).distinct()
 
 
-def dangling_references(m: Mart) -> DataFrame:
-    """For every reference column of the mart: non-NULL values, and how many
-    name no existing row (repeated rows count each time).
+def reference_values(m: Mart) -> DataFrame:
+    """``(table_name, column_name, target, key, _n)``: every non-NULL reference
+    value of the mart with its number of rows.
 
-    References are first counted per distinct value (a partial aggregate, so
-    a hot locator is one row per task), then matched against all key sets in
-    a single join on ``(target, key)``.
+    Counting per distinct value is a partial aggregate, so a locator repeated
+    on a large share of rows (one hot policy) is one row per task.
     """
-    pairs, parts = [], []
+    parts = []
     for t in TABLES:
         df = m.table(t)
         for c in reference_columns(df, t):
-            pairs.append((t, c))
             parts.append(df.filter(F.col(c).isNotNull()).select(
                 F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
                 reference_target(t, c).alias("target"), F.col(c).alias("key")))
-    refs = (reduce(DataFrame.unionByName, parts)
+    return (reduce(DataFrame.unionByName, parts)
             .groupBy("table_name", "column_name", "target", "key").agg(F.count(F.lit(1)).alias("_n")))
+
+
+def dangling_values(m: Mart) -> DataFrame:
+    """Reference values that name no row of their target, with their row counts."""
+    return reference_values(m).join(reference_keys(m), ["target", "key"], "left_anti")
+
+
+def reference_column_list(m: Mart) -> list[tuple[str, str]]:
+    """``(table, column)`` of every reference column, from the tables' schemas."""
+    return [(t, c) for t in TABLES for c in reference_columns(m.table(t), t)]
+
+
+def dangling_references(m: Mart) -> DataFrame:
+    """For every reference column of the mart: non-NULL values, and how many
+    name no existing row (repeated rows count each time).
+
+    All reference values are counted per distinct value, matched against all
+    key sets in one join, and summed per column.
+    """
     keys = reference_keys(m).withColumn("_found", F.lit(True))
-    counted = (refs.join(keys, ["target", "key"], "left")
+    counted = (reference_values(m).join(keys, ["target", "key"], "left")
                .groupBy("table_name", "column_name")
                .agg(F.sum("_n").alias("_checked"),
                     F.sum(F.when(F.col("_found").isNull(), F.col("_n"))).alias("_dangling")))
-    spark = SparkSession.getActiveSession() or m.policy.sparkSession
-    listed = spark.createDataFrame(pairs, "table_name string, column_name string")
+    spark = m.policy.sparkSession
+    listed = spark.createDataFrame(reference_column_list(m), "table_name string, column_name string")
     zero = F.lit(0).cast("bigint")
     return (listed.join(counted, ["table_name", "column_name"], "left")
             .select("table_name", "column_name",
