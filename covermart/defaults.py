@@ -1,33 +1,34 @@
 """Default report parameters.
 
-The sample reports are parameterised with local dates at the fixed offset
--07:00; these are the same instants as epoch milliseconds, so that a report
-run without arguments reproduces the sample run.
+Reports are parameterised with local dates at the fixed offset -07:00; the
+defaults below are those dates as epoch milliseconds, so a report run
+without arguments covers the standard reporting instant and windows.
 """
 
-# Zone offset the sample reports format dates and months in.
+# Zone offset reports format dates and months in.
 REPORT_OFFSET = "-07:00"
 
-# 2022-11-22 00:00 at -07:00: as-of instant of the sample on-risk, unearned
-# premium and claims reports, and start of the sample one-month window.
+# 2022-11-22 00:00 at -07:00: default as-of instant (on-risk, unearned
+# premium, claims and status reports) and start of the default one-month window.
 AS_OF = 1669100400000
-# 2022-12-22 00:00 at -07:00: end of the sample one-month window.
+# 2022-12-22 00:00 at -07:00: end of the default one-month window.
 WINDOW_END = 1671692400000
 WINDOW_START = AS_OF
 
-# 2022-01-01 and 2022-07-01 at -07:00: window and as-of instant of the sample
-# issued-written-premium query; 2022-01-01 is also the invoice listing cut-off.
+# 2022-01-01 and 2022-07-01 at -07:00: default half-year window and as-of
+# instant of the issued-written-premium report; 2022-01-01 is also the
+# default invoice listing cut-off.
 H1_START = 1641020400000
 H1_END = 1656658800000
 
 # 2023-01-01 at -07:00: end of calendar year 2022, for yearly ratios.
 YEAR_END = 1672556400000
 
-# Window of the demo report pack: 2022-08-01 04:00 UTC to 2029-01-31 23:33:20 UTC.
+# Default window of the report pack: 2022-08-01 04:00 UTC to 2029-01-31 23:33:20 UTC.
 PACK_START = 1659326400000
 PACK_END = 1864596800000
 
-# Sample product and payment schedule.
+# Default product and payment schedule.
 PRODUCT = "personal-auto"
 SCHEDULE = "monthly"
 

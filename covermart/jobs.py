@@ -1,8 +1,7 @@
 """Runnable jobs: every report over a mart stored as Parquet under one folder.
 
 Each job takes ``(spark, root)``, reads the tables at ``root/<table>.parquet``
-and runs one report with its default parameters (the sample run's instants
-and windows, see :mod:`covermart.defaults`). Jobs that write tables put them
+and runs one report with its default parameters (see :mod:`covermart.defaults`). Jobs that write tables put them
 under :func:`covermart.session.work_dir` and return what they wrote.
 """
 
@@ -36,12 +35,12 @@ def _written(spark: SparkSession, root: str, report: str, df: DataFrame) -> Data
 
 
 def on_risk_report(spark: SparkSession, root: str) -> DataFrame:
-    """The on-risk report at the sample instant, also written as ``on_risk_report_<as_of>.csv``."""
+    """The on-risk report at the default instant, also written as ``on_risk_report_<as_of>.csv``."""
     return _written(spark, root, "on_risk_report", coverage.on_risk_report(_mart(spark, root)))
 
 
 def all_policies_report(spark: SparkSession, root: str) -> DataFrame:
-    """The all-policies report of the sample window, also written as a stamped CSV file."""
+    """The all-policies report of the default window, also written as a stamped CSV file."""
     return _written(spark, root, "all_policies_report", coverage.all_policies_report(_mart(spark, root)))
 
 
@@ -169,13 +168,13 @@ def approx_premium_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- ledger and billing ---------------------------------------------------
 def financial_transactions_report(spark: SparkSession, root: str) -> DataFrame:
-    """Ledger lines of the sample window, also written as ``financial_txns_<start>-<end>.csv``."""
+    """Ledger lines of the default window, also written as ``financial_txns_<start>-<end>.csv``."""
     return _written(spark, root, "financial_transactions_report",
                     ledger.financial_transactions_report(_mart(spark, root)))
 
 
 def transaction_financial_impact_report(spark: SparkSession, root: str) -> DataFrame:
-    """Financial impact of the sample window, also written as a stamped CSV file."""
+    """Financial impact of the default window, also written as a stamped CSV file."""
     return _written(spark, root, "transaction_financial_impact_report",
                     ledger.transaction_financial_impact_report(_mart(spark, root)))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from covermart.operators.fields import fields_json, flatten_fields, pivot_group
 from covermart.sources.mart import Mart
 
-# Fields of the sample drivers group, one output column each.
+# Fields of the drivers group, one output column each.
 DRIVER_FIELDS = ("driver_firstname", "driver_lastname", "driver_designation")
 
 # Field names that must hold whole numbers.
