@@ -140,9 +140,9 @@ def claim_payments_net(m: Mart) -> DataFrame:
 def loss_development_triangle(m: Mart, offset: str = D.REPORT_OFFSET) -> DataFrame:
     """Net paid losses by accident year and development year."""
     latest = latest_element(F.col("versions"), ["id"])
-    claims = (m.claim.select(F.col("locator").alias("claim_locator"),
-                             local_year(latest["incident_timestamp"], offset).alias("accident_year"))
-              .filter(F.col("accident_year").isNotNull()))
+    claims = (m.claim.filter(F.size(F.coalesce("versions", F.array())) > 0)
+              .select(F.col("locator").alias("claim_locator"),
+                      local_year(latest["incident_timestamp"], offset).alias("accident_year")))
     per_sub = (m.claim_payable.groupBy("sub_claim_locator",
                                        local_year("created_timestamp", offset).alias("_pay_year"))
                .agg(F.sum("amount").alias("_paid")))
@@ -232,9 +232,9 @@ def claim_severity_by_peril(m: Mart, offset: str = D.REPORT_OFFSET) -> DataFrame
     are summed per sub-claim before joining claims and perils.
     """
     latest = latest_element(F.col("versions"), ["id"])
-    claims_ = (m.claim.select(F.col("locator").alias("claim_locator"),
-                              local_year(latest["incident_timestamp"], offset).alias("accident_year"))
-               .filter(F.col("accident_year").isNotNull()))
+    claims_ = (m.claim.filter(F.size(F.coalesce("versions", F.array())) > 0)
+               .select(F.col("locator").alias("claim_locator"),
+                       local_year(latest["incident_timestamp"], offset).alias("accident_year")))
     per_sub = m.claim_payable.groupBy("sub_claim_locator").agg(F.sum("amount").alias("_paid"))
     subs = m.sub_claim.select(F.col("locator").alias("sub_claim_locator"), "claim_locator", "peril_locator")
     perils = m.perils().select("peril_locator", "peril_name")

@@ -54,9 +54,11 @@ def gwp_detail(m: Mart, start: int = D.WINDOW_START, end: int = D.WINDOW_END) ->
         F.col("locator").alias("peril_characteristics_locator"))
     ec = m.exposure_characteristics.select(
         F.col("locator").alias("exposure_characteristics_locator"), "exposure_locator")
-    perils = m.perils().select("exposure_locator", "exposure_name", "peril_locator", "peril_name")
-    return (pc.join(ec, "exposure_characteristics_locator")
-            .join(perils, ["exposure_locator", "peril_locator"])
+    exposures = m.exposure.select(F.col("locator").alias("exposure_locator"),
+                                  F.col("name").alias("exposure_name"))
+    perils = m.perils().select("peril_locator", "peril_name")
+    return (pc.join(ec, "exposure_characteristics_locator").join(exposures, "exposure_locator")
+            .join(perils, "peril_locator")
             .join(_policies(m, "product_name"), "policy_locator")
             .select("premium", "product_name", "policy_locator", "exposure_name", "peril_name",
                     "peril_characteristics_locator"))

@@ -8,5 +8,4 @@ SELECT per.peril_name, c.ay AS accident_year, count(DISTINCT c.claim_locator) AS
        sum(cp.amount) AS net_paid, CAST(sum(cp.amount) AS DOUBLE) / count(DISTINCT c.claim_locator) AS severity
 FROM claim_payable cp JOIN sub_claim sc ON sc.locator = cp.sub_claim_locator
 JOIN c ON c.claim_locator = sc.claim_locator JOIN per ON per.peril_locator = sc.peril_locator
-WHERE c.ay IS NOT NULL
 GROUP BY per.peril_name, c.ay

@@ -6,5 +6,4 @@ FROM (SELECT pc.* FROM peril_characteristics pc
 JOIN policy p ON p.locator = w.policy_locator
 JOIN exposure_characteristics ec ON ec.locator = w.exposure_characteristics_locator
 JOIN exposure e ON e.locator = ec.exposure_locator
-JOIN (SELECT e2.locator AS exposure_locator, u.pr FROM exposure e2, unnest(e2.perils) AS u(pr)) x
-  ON x.exposure_locator = e.locator AND x.pr.locator = w.peril_locator
+JOIN (SELECT u.pr FROM exposure e2, unnest(e2.perils) AS u(pr)) x ON x.pr.locator = w.peril_locator
