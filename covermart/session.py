@@ -11,17 +11,18 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings for large runs: adaptive execution re-plans joins from runtime
-# sizes (broadcasting a side only when its measured size is under the
-# threshold), splits skewed join partitions, and coalesces small shuffle
-# partitions. Shuffle partitions should be sized to the data; AQE then
-# coalesces them.
+# Settings for large runs. Static broadcast is off: a plan-time estimate of a
+# filtered Parquet scan is not a size bound. Adaptive execution re-plans each
+# join from the measured size of its shuffled inputs and broadcasts a side
+# only when that measured size is under the threshold; it also splits skewed
+# join partitions (a hot policy's ledger lines) and coalesces small shuffle
+# partitions. Shuffle partitions should be sized to the data.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
-    "spark.sql.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.session.timeZone": "UTC",
