@@ -140,10 +140,10 @@ def earned_premium(m: Mart, as_of: int = D.AS_OF) -> DataFrame:
 def _unearned_lines(m: Mart, as_of: int, currency_decimals: int) -> DataFrame:
     """Premium lines on invoices created by ``as_of``, with per-line earned and
     unearned amounts and the invoice's policy."""
-    lines = (m.ledger("invoice_locator", "type", "amount", "start_timestamp", "end_timestamp")
-             .filter(F.col("type") == "premium"))
     inv = (m.invoice.filter(F.col("created_timestamp") <= F.lit(as_of))
            .select(F.col("locator").alias("invoice_locator"), "policy_locator"))
+    lines = (m.ledger("invoice_locator", "type", "amount", "start_timestamp", "end_timestamp", within=inv)
+             .filter(F.col("type") == "premium"))
     period = F.col("end_timestamp") - F.col("start_timestamp")
     remaining = F.greatest(F.col("end_timestamp") - F.lit(as_of), F.lit(0).cast("bigint"))
     unearned = prorate(F.col("amount"), remaining, period, scale=currency_decimals)

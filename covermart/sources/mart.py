@@ -114,7 +114,7 @@ class Mart:
         return {name: self.table(name) for name in names}
 
     # ---- derived views ------------------------------------------------
-    def ledger(self, *cols: str) -> DataFrame:
+    def ledger(self, *cols: str, within: DataFrame | None = None, key: str = "invoice_locator") -> DataFrame:
         """Ledger lines with ``id`` and ``cols``, one row per ``id``.
 
         Rows equal in ``id`` are identical copies of one delivered line, so
@@ -123,9 +123,19 @@ class Mart:
         ``id`` alone would keep ``first()`` of every string column, which
         Spark can only do with a sort-based aggregate); projecting first
         keeps the shuffle narrow.
+
+        ``within`` (a DataFrame with column ``key``) restricts the lines by a
+        semi-join before de-duplication: when it is small the semi-join is a
+        broadcast and only the surviving lines are shuffled; otherwise the
+        semi-join's partitioning by ``key`` already groups copies together, so
+        the de-duplication adds no second shuffle of the ledger.
         """
         wanted = ["id"] + [c for c in cols if c != "id"]
         df = self.table("financial_transaction").select(*wanted)
+        if within is not None:
+            if key not in wanted:
+                raise ValueError(f"{key} must be one of the ledger columns")
+            df = df.join(within.select(key), key, "left_semi")
         return df if self.deduplicated else df.distinct()
 
     def fields(self, *cols: str, include_groups: bool = False) -> DataFrame:
