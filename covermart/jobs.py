@@ -218,6 +218,10 @@ def commission_statement(spark: SparkSession, root: str) -> DataFrame:
     return ledger.commission_statement(_mart(spark, root))
 
 
+def commission_by_product_month(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.commission_by_product_month(_mart(spark, root))
+
+
 def ledger_summary_by_month(spark: SparkSession, root: str) -> DataFrame:
     return ledger.ledger_summary_by_month(_mart(spark, root))
 

@@ -89,3 +89,23 @@ def test_claim_upsert_idempotent_and_order_free(spark):
     b = claim_state.upsert_claim_state(older, path_b).collect()
     assert sorted(a) == sorted(b)
     assert [(r.claim_locator, r.version_id, r.claim_status) for r in a] == [("C1", 3, "review")]
+
+
+def test_claim_stream_merges_each_batch(spark):
+    base = tempfile.mkdtemp(prefix="claims-stream-", dir="/tmp")
+    src, table, ckpt = f"{base}/in", f"{base}/table", f"{base}/ckpt"
+    schema = make_mart(spark).claim.schema
+    first = [_claim("C1", [(1, "open", T0 + 1, T0, T0)]), _claim("C2", [(4, "open", T0 + 2, T0, T0)])]
+    later = [_claim("C1", [(1, "open", T0 + 1, T0, T0), (2, "closed", T0 + 9, T0, T0)]),
+             _claim("C2", [(3, "open", T0 + 1, T0, T0)])]
+    for name, rows in (("a", first), ("b", later)):
+        staging = tempfile.mkdtemp(prefix="stage-", dir="/tmp")
+        make_mart(spark, claim=rows).claim.coalesce(1).write.parquet(f"{staging}/out")
+        part = [f for f in os.listdir(f"{staging}/out") if f.startswith("part-")][0]
+        os.makedirs(src, exist_ok=True)
+        shutil.copy(f"{staging}/out/{part}", f"{src}/{name}.parquet")
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(src)
+        claim_state.upsert_claim_stream(stream, table, ckpt).awaitTermination()
+    got = {r.claim_locator: (r.version_id, r.claim_status) for r in spark.read.parquet(table).collect()}
+    # C2's later file carries an older revision, which never overwrites the newer one.
+    assert got == {"C1": (2, "closed"), "C2": (4, "open")}
