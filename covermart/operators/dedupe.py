@@ -1,9 +1,7 @@
-"""Duplicate handling: identical copies, conflicting copies and exact repeats."""
+"""Duplicate handling: identical copies and conflicting copies of one key."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +27,3 @@ def split_conflicts(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
 def rows_of_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """All rows of ``df`` whose ``key`` is in ``keys``."""
     return df.join(keys, key, "left_semi")
-
-
-def exact_repeats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Rows with the number of identical copies, one row per distinct row."""
-    cols = list(columns or df.columns)
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))

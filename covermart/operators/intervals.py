@@ -4,55 +4,86 @@ Spark has no interval join. Both operators here turn intervals into a
 bounded number of rows (one per month touched, or one per time bucket
 covered) and then use ordinary generators and equi-joins, so the work is
 partitioned by key and bucket rather than by key alone.
+
+Month expansion explodes integer month offsets computed with plain
+arithmetic; labels and instants are derived after the explode with ordinary
+expressions, which whole-stage code generation compiles (a lambda over an
+array would be evaluated element by element).
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covermart.defaults import REPORT_OFFSET
-from covermart.functions.temporal import (
-    floor_div, format_month, local_date, month_start_ms, month_starts)
-
-
-def months_touched(start: Column, end: Column, offset: str = REPORT_OFFSET) -> Column:
-    """Array of ``struct(month, month_start, month_end)`` for every local month
-    that ``[start, end)`` overlaps. Empty when ``end <= start``."""
-    first = F.trunc(local_date(start, offset), "month")
-    last = F.trunc(local_date(end - F.lit(1), offset), "month")
-    seq = F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
-    arr = F.transform(seq, lambda d: F.struct(
-        F.substring(d.cast("string"), 1, 7).alias("month"),
-        month_start_ms(d, offset).alias("month_start"),
-        month_start_ms(F.add_months(d, 1), offset).alias("month_end")))
-    empty = F.array().cast("array<struct<month:string,month_start:bigint,month_end:bigint>>")
-    return F.when(end > start, arr).otherwise(empty)
-
-
-def month_instants_within(start: Column, end: Column, first_month: str, count: int,
-                          offset: str = REPORT_OFFSET, end_inclusive: bool = False) -> Column:
-    """Array of ``struct(month, t)`` for the reported month-start instants ``t``
-    (``count`` months from ``first_month``) with ``start <= t < end``
-    (``t <= end`` when ``end_inclusive``).
-
-    The array holds at most ``count`` elements, so exploding it multiplies a
-    row by a parameter-sized bound, never by the data.
+from covermart.functions.temporal import floor_div, local_date, month_start_ms
+
+_EMPTY = "array<int>"
+
+
+def _month_number(ms: Column, offset: str) -> Column:
+    """Months since year 0 of the local month holding instant ``ms``."""
+    d = local_date(ms, offset)
+    return F.year(d) * 12 + F.month(d) - 1
+
+
+def _first_of(month_number: Column) -> Column:
+    return F.make_date((month_number / 12).cast("int"), F.pmod(month_number, F.lit(12)) + 1, F.lit(1))
+
+
+def explode_months_touched(df: DataFrame, start: str, end: str, offset: str = REPORT_OFFSET) -> DataFrame:
+    """One row per local month that ``[start, end)`` overlaps, with ``month``
+    (``yyyy-MM``), ``month_start`` and ``month_end`` instants. Rows with
+    ``end <= start`` produce none."""
+    s, e = F.col(start), F.col(end)
+    lo = _month_number(s, offset)
+    hi = _month_number(e - F.lit(1), offset)
+    seq = F.when(e > s, F.sequence(lo, hi)).otherwise(F.array().cast(_EMPTY))
+    out = df.select("*", F.explode(seq).alias("_mn"))
+    first = _first_of(F.col("_mn"))
+    return (out.withColumn("month", F.substring(first.cast("string"), 1, 7))
+            .withColumn("month_start", month_start_ms(first, offset))
+            .withColumn("month_end", month_start_ms(F.add_months(first, 1), offset))
+            .drop("_mn"))
+
+
+def explode_month_instants(df: DataFrame, start: Column, end: Column | None, first_month: str,
+                           count: int, offset: str = REPORT_OFFSET, end_inclusive: bool = False) -> DataFrame:
+    """One row per reported month-start instant ``t`` (``count`` months from
+    ``first_month``) with ``start <= t < end`` (``t <= end`` when
+    ``end_inclusive``; no upper bound when ``end`` is None), adding ``month``
+    (``yyyy-MM``) and ``t``.
+
+    A row yields at most ``count`` rows, a bound set by the parameters, never
+    by the data.
     """
-    instants = month_starts(first_month, count, offset)
-    t_first, t_last = instants[0][1], instants[-1][1]
-    lo = F.greatest(start, F.lit(t_first))
-    hi = F.least(end, F.lit(t_last))
-    first = F.trunc(local_date(lo, offset), "month")
-    last = F.trunc(local_date(hi, offset), "month")
-    seq = F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
-    arr = F.transform(seq, lambda d: F.struct(
-        F.substring(d.cast("string"), 1, 7).alias("month"),
-        month_start_ms(d, offset).alias("t")))
-    upper = (lambda t: t <= end) if end_inclusive else (lambda t: t < end)
-    arr = F.filter(arr, lambda e: (e["t"] >= start) & upper(e["t"]))
-    empty = F.array().cast("array<struct<month:string,t:bigint>>")
-    return F.when(start.isNotNull() & end.isNotNull() & (lo <= hi), arr).otherwise(empty)
+    y0, m0 = map(int, first_month.split("-"))
+    base = y0 * 12 + m0 - 1
+    first_date = F.lit(dt.date(y0, m0, 1))
+
+    def instant(i: Column) -> Column:
+        return month_start_ms(F.add_months(first_date, i), offset)
+
+    i_start = _month_number(start, offset) - F.lit(base)
+    lo = F.when(instant(i_start) < start, i_start + 1).otherwise(i_start)
+    if end is None:
+        hi = F.lit(count - 1)
+        defined = start.isNotNull()
+    else:
+        i_end = _month_number(end, offset) - F.lit(base)
+        hi = i_end if end_inclusive else F.when(instant(i_end) == end, i_end - 1).otherwise(i_end)
+        defined = start.isNotNull() & end.isNotNull()
+    lo = F.greatest(lo, F.lit(0))
+    hi = F.least(hi, F.lit(count - 1))
+    seq = F.when(defined & (lo <= hi), F.sequence(lo, hi)).otherwise(F.array().cast(_EMPTY))
+    out = df.select("*", F.explode(seq).alias("_mi"))
+    first = F.add_months(first_date, F.col("_mi"))
+    return (out.withColumn("month", F.substring(first.cast("string"), 1, 7))
+            .withColumn("t", month_start_ms(first, offset))
+            .drop("_mi"))
 
 
 def overlapping_pairs(df: DataFrame, key: str, id_col: str, start: str, end: str,
@@ -89,6 +120,3 @@ def overlapping_pairs(df: DataFrame, key: str, id_col: str, start: str, end: str
         F.least("_id", "_id_b").alias("id_a"),
         F.greatest("_id", "_id_b").alias("id_b"),
         (F.least("_e", "_e_b") - F.greatest("_s", "_s_b")).alias("overlap_ms"))
-
-
-__all__ = ["months_touched", "month_instants_within", "overlapping_pairs", "format_month"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from covermart import defaults as D
 from covermart.functions.temporal import floor_div, format_month
-from covermart.operators.intervals import month_instants_within
+from covermart.operators.intervals import explode_month_instants
 from covermart.operators.latest import latest_per_key
 from covermart.sources.mart import Mart
 
@@ -130,13 +130,8 @@ def policy_status_by_month(m: Mart, first_month: str = D.FIRST_MONTH,
     so a policy with many modifications is reduced inside each task. Open
     grace periods are tested on the policy row for the same instants.
     """
-    far = 1 << 62
-    mods = _status_mods(m).select(
-        "*", F.explode(month_instants_within(F.col("effective_timestamp"), F.lit(far),
-                                             first_month, months)).alias("_m"))
-    mods = mods.select("policy_locator", F.col("_m.month").alias("month"),
-                       F.col("_m.t").alias("t"), "effective_timestamp", "issued_timestamp",
-                       "locator", "type")
+    mods = explode_month_instants(_status_mods(m), F.col("effective_timestamp"), None,
+                                  first_month, months)
     latest = latest_per_key(mods, ["policy_locator", "month", "t"],
                             ["effective_timestamp", "issued_timestamp", "locator"], ["type"])
     pol = m.policy.select(F.col("locator").alias("policy_locator"), "product_name", "grace_periods")

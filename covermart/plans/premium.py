@@ -16,7 +16,7 @@ from covermart import defaults as D
 from covermart.functions.money import prorate
 from covermart.functions.temporal import (
     format_month, format_ymd, in_window, known_at, overlap_ms, whole_days)
-from covermart.operators.intervals import months_touched
+from covermart.operators.intervals import explode_months_touched
 from covermart.sources.mart import Mart
 
 SUM = DecimalType(28, 2)
@@ -98,16 +98,16 @@ def earned_premium_by_month(m: Mart, offset: str = D.REPORT_OFFSET) -> DataFrame
     each piece is computed in double precision, and the pieces are summed
     per policy and month before the policy join.
     """
-    pc = (m.peril_characteristics
-          .filter(F.col("issued_timestamp").isNotNull() & F.col("replaced_timestamp").isNull()
-                  & (F.col("end_timestamp") > F.col("start_timestamp")))
-          .select("policy_locator", "premium", "start_timestamp", "end_timestamp",
-                  F.explode(months_touched(F.col("start_timestamp"), F.col("end_timestamp"), offset))
-                  .alias("_m")))
-    piece = (pc.select("policy_locator", F.col("_m.month").alias("month"), "premium",
+    pc = explode_months_touched(
+        m.peril_characteristics
+        .filter(F.col("issued_timestamp").isNotNull() & F.col("replaced_timestamp").isNull()
+                & (F.col("end_timestamp") > F.col("start_timestamp")))
+        .select("policy_locator", "premium", "start_timestamp", "end_timestamp"),
+        "start_timestamp", "end_timestamp", offset)
+    piece = (pc.select("policy_locator", "month", "premium",
                        (F.col("end_timestamp") - F.col("start_timestamp")).alias("_period"),
-                       overlap_ms("start_timestamp", "end_timestamp", F.col("_m.month_start"),
-                                  F.col("_m.month_end")).alias("_ov"))
+                       overlap_ms("start_timestamp", "end_timestamp", F.col("month_start"),
+                                  F.col("month_end")).alias("_ov"))
              .filter(F.col("_ov") > 0)
              .select("policy_locator", "month",
                      (F.col("premium").cast("double") * F.col("_ov") / F.col("_period")).alias("_earned")))
