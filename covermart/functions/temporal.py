@@ -42,6 +42,22 @@ def whole_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     return floor_div(_c(end) - _c(start), DAY_MS)
 
 
+def to_millis(date: str, offset: str = REPORT_OFFSET) -> int:
+    """Epoch milliseconds of local midnight of ``yyyy-MM-dd`` at a fixed offset
+    (for report parameters: ``to_millis("2022-11-22")`` is 1669100400000)."""
+    import datetime as dt
+
+    days = (dt.date.fromisoformat(date) - dt.date(1970, 1, 1)).days
+    return days * DAY_MS - offset_ms(offset)
+
+
+def now_millis() -> int:
+    """The current instant in epoch milliseconds, for reports run "as of now"."""
+    import time
+
+    return int(time.time() * 1000)
+
+
 # ---- slices ---------------------------------------------------------------
 def in_window(ts: ColumnOrName, start: int, end: int, closed: bool = False) -> Column:
     """``start <= ts < end``, or ``start <= ts <= end`` when ``closed``."""

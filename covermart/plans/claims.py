@@ -15,6 +15,7 @@ from pyspark.sql.types import DecimalType
 from covermart import defaults as D
 from covermart.functions.temporal import floor_div, in_window, local_year, overlap_ms
 from covermart.operators.latest import latest_element
+from covermart.operators.lookup import match_reversals
 from covermart.sources.mart import Mart
 
 SUM = DecimalType(28, 2)
@@ -94,12 +95,9 @@ def claims_payables(m: Mart, start: int = D.WINDOW_START, end: int = D.WINDOW_EN
         F.col("amount").alias("payable_amount"), "reserve_type", "recipient", "comment",
         "reversed_locator", "created_timestamp")
     eligible = in_window("created_timestamp", start, end) & F.col("reversed_locator").isNull()
+    matched = match_reversals(pay, "payable_id", "reversed_locator", eligible, carry=["comment"])
     if restrict_to_window:
-        pay = pay.filter(eligible)
-    rev = m.claim_payable.filter(F.col("reversed_locator").isNotNull()).select(
-        F.col("reversed_locator").alias("_rev_of"), F.col("locator").alias("_rev_id"),
-        F.col("comment").alias("reversal_comment"))
-    matched = pay.join(rev, (F.col("payable_id") == F.col("_rev_of")) & eligible, "left")
+        matched = matched.filter(eligible)
     subs = m.sub_claim.select(F.col("locator").alias("sub_claim_locator"),
                               F.col("claim_locator").alias("claim_id"), "peril_locator",
                               F.col("created_timestamp").alias("subclaim_created_timestamp"))

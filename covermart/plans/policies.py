@@ -13,6 +13,7 @@ from covermart import defaults as D
 from covermart.functions.temporal import floor_div, format_month
 from covermart.operators.intervals import explode_month_instants
 from covermart.operators.latest import latest_per_key
+from covermart.operators.lookup import Keys, restrict
 from covermart.sources.mart import Mart
 
 # Status-bearing modification types and the policy status each one sets.
@@ -49,16 +50,18 @@ def in_effect_policies(m: Mart, as_of: int = D.AS_OF, schedule: str = D.SCHEDULE
     ).select(*m.policy.columns)
 
 
-def modification_counts(m: Mart) -> DataFrame:
-    """Modifications per (policy, type); a NULL type forms a group counting 0."""
-    return (m.policy_modification.groupBy("policy_locator", F.col("type").alias("modification_type"))
+def modification_counts(m: Mart, policies: Keys = None) -> DataFrame:
+    """Modifications per (policy, type); a NULL type forms a group counting 0.
+    ``policies`` (a locator, list or DataFrame) restricts it to those policies."""
+    mods = restrict(m.policy_modification, "policy_locator", policies)
+    return (mods.groupBy("policy_locator", F.col("type").alias("modification_type"))
             .agg(F.count("type").alias("count")))
 
 
-def policy_grace_periods(m: Mart) -> DataFrame:
-    """Every grace period of every policy, as stored."""
-    return m.grace_periods().select("policy_locator", "locator", "start_timestamp",
-                                    "end_timestamp", "settled_timestamp")
+def policy_grace_periods(m: Mart, policies: Keys = None) -> DataFrame:
+    """Every grace period of every policy (or of ``policies``), as stored."""
+    return restrict(m.grace_periods(), "policy_locator", policies).select(
+        "policy_locator", "locator", "start_timestamp", "end_timestamp", "settled_timestamp")
 
 
 def _open_graces(t: Column | int) -> Column:

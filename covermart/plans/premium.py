@@ -137,15 +137,19 @@ def earned_premium(m: Mart, as_of: int = D.AS_OF) -> DataFrame:
             .agg(F.sum(earned).cast(DecimalType(38, 6)).alias("earned_premium")))
 
 
-def _unearned_lines(m: Mart, as_of: int, currency_decimals: int) -> DataFrame:
+def _unearned_lines(m: Mart, as_of: int, currency_decimals: int, clamp: bool = False) -> DataFrame:
     """Premium lines on invoices created by ``as_of``, with per-line earned and
-    unearned amounts and the invoice's policy."""
+    unearned amounts and the invoice's policy. Unearned time is not capped at
+    the coverage length unless ``clamp`` (so cover billed before it starts can
+    show more unearned than billed)."""
     inv = (m.invoice.filter(F.col("created_timestamp") <= F.lit(as_of))
            .select(F.col("locator").alias("invoice_locator"), "policy_locator"))
     lines = (m.ledger("invoice_locator", "type", "amount", "start_timestamp", "end_timestamp", within=inv)
              .filter(F.col("type") == "premium"))
     period = F.col("end_timestamp") - F.col("start_timestamp")
     remaining = F.greatest(F.col("end_timestamp") - F.lit(as_of), F.lit(0).cast("bigint"))
+    if clamp:
+        remaining = F.least(remaining, period)
     unearned = prorate(F.col("amount"), remaining, period, scale=currency_decimals)
     return lines.join(inv, "invoice_locator").select(
         "policy_locator", "amount", unearned.alias("unearned"),
@@ -153,10 +157,11 @@ def _unearned_lines(m: Mart, as_of: int, currency_decimals: int) -> DataFrame:
 
 
 def unearned_premium_receivable(m: Mart, as_of: int = D.AS_OF, currency_decimals: int = 2,
-                                include_fully_earned: bool = False) -> DataFrame:
+                                include_fully_earned: bool = False, clamp: bool = False) -> DataFrame:
     """Per policy: total, earned and unearned premium at ``as_of``, prorated by
-    milliseconds and rounded per line (not capped at the line amount)."""
-    per_policy = _unearned_lines(m, as_of, currency_decimals).groupBy("policy_locator").agg(
+    milliseconds and rounded per line (not capped at the line amount unless
+    ``clamp``)."""
+    per_policy = _unearned_lines(m, as_of, currency_decimals, clamp).groupBy("policy_locator").agg(
         F.sum("amount").alias("total_amount"), F.sum("earned").alias("earned_amount"),
         F.sum("unearned").alias("unearned_amount"))
     out = per_policy.join(_policies(m, "product_name"), "policy_locator")

@@ -51,3 +51,12 @@ def test_dates_at_fixed_offset_ignore_session_zone(spark):
 def test_month_starts():
     starts = month_starts("2022-11", 3)
     assert starts == [("2022-11", 1667286000000), ("2022-12", 1669878000000), ("2023-01", 1672556400000)]
+
+
+def test_to_millis_matches_defaults():
+    from covermart import defaults as D
+    from covermart.functions.temporal import to_millis
+
+    assert to_millis("2022-11-22") == D.AS_OF
+    assert to_millis("2022-01-01") == D.H1_START
+    assert to_millis("2022-08-01", "+00:00") == 1659312000000

@@ -256,3 +256,21 @@ def test_monthly_earning_sums_to_premium(spark):
     m = make_mart(spark, policy=[policy("P1")], peril_characteristics=pcs)
     total = sum(r.earned_premium for r in premium.earned_premium_by_month(m).collect())
     assert abs(total - sum(float(p["premium"]) for p in pcs)) < 1e-6
+
+
+def test_lookups_and_clamp(spark):
+    mods = [dict(locator=f"M{i}", policy_locator=p, name="n", type="create", effective_timestamp=d(0))
+            for i, p in enumerate(["P1", "P2", "P2"])]
+    m = make_mart(spark, policy_modification=mods)
+    one = policies.modification_counts(m, "P2").collect()
+    assert [(r.policy_locator, r["count"]) for r in one] == [("P2", 2)]
+    keys = spark.createDataFrame([("P1",)], "policy_locator string")
+    assert [r.policy_locator for r in policies.modification_counts(m, keys).collect()] == ["P1"]
+    assert policies.modification_counts(m, ["P1", "P2"]).count() == 2
+    inv = [dict(locator="I1", id=1, policy_locator="P1", status="paid", settlement_status="s",
+                created_timestamp=d(-40), updated_timestamp=d(-40), due_timestamp=d(-30))]
+    lines = [dict(id=1, policy_locator="P1", invoice_locator="I1", type="premium", amount=money(1200),
+                  posted_timestamp=d(-40), start_timestamp=d(0), end_timestamp=d(360))]
+    m = make_mart(spark, policy=[policy("P1")], invoice=inv, financial_transaction=lines)
+    capped = premium.unearned_premium_receivable(m, d(-30), clamp=True).collect()[0]
+    assert (capped.earned_amount, capped.unearned_amount) == (Decimal("0.00"), Decimal("1200.00"))
