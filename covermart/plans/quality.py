@@ -54,16 +54,22 @@ def reference_values(m: Mart) -> DataFrame:
     """``(table_name, column_name, target, key, _n)``: every non-NULL reference
     value of the mart with its number of rows.
 
-    Counting per distinct value is a partial aggregate, so a locator repeated
-    on a large share of rows (one hot policy) is one row per task.
+    Each table is scanned once: its reference columns become an array of
+    ``(column, target, value)`` per row, exploded. Counting per distinct value
+    is a partial aggregate, so a locator repeated on a large share of rows
+    (one hot policy) is one row per task before the shuffle.
     """
     parts = []
     for t in TABLES:
         df = m.table(t)
-        for c in reference_columns(df, t):
-            parts.append(df.filter(F.col(c).isNotNull()).select(
-                F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
-                reference_target(t, c).alias("target"), F.col(c).alias("key")))
+        cols = reference_columns(df, t)
+        if not cols:
+            continue
+        refs = F.array(*[F.struct(F.lit(c).alias("column_name"), reference_target(t, c).alias("target"),
+                                  F.col(c).alias("key")) for c in cols])
+        parts.append(df.select(F.lit(t).alias("table_name"), F.explode(refs).alias("_r"))
+                     .select("table_name", "_r.column_name", "_r.target", "_r.key")
+                     .filter(F.col("key").isNotNull()))
     return (reduce(DataFrame.unionByName, parts)
             .groupBy("table_name", "column_name", "target", "key").agg(F.count(F.lit(1)).alias("_n")))
 

@@ -60,3 +60,15 @@ def test_conform_fills_missing_and_keeps_extra(spark):
     m = Mart.from_frames({"claim": df})
     assert m.claim.columns[-1] == "extra"
     assert m.claim.first().versions is None
+
+
+def test_mart_from_catalog_and_deduplicated_flag(spark):
+    m = Mart.from_parquet(spark, data_root("odd"))
+    m.financial_transaction.createOrReplaceGlobalTempView("financial_transaction")
+    m.policy.createOrReplaceGlobalTempView("policy")
+    from_catalog = Mart.from_catalog(spark, "global_temp")
+    assert from_catalog.policy.count() == m.policy.count()
+    lines = m.financial_transaction
+    # Conformed input: the ledger is used as it is; raw input: one row per id.
+    assert Mart.from_frames({"financial_transaction": lines}, deduplicated=True).ledger("amount").count() == lines.count()
+    assert from_catalog.ledger("amount").count() == lines.select("id").distinct().count()
