@@ -4,9 +4,7 @@ the same tables."""
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -33,7 +31,7 @@ def write_ledger_dedupe(m: Mart, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/conformed")
 
 
-def _checked(m: Mart, table: str, missing: DataFrame) -> DataFrame:
+def _checked(m: Mart, table: str, missing: DataFrame, read: Observation | None = None) -> DataFrame:
     """Distinct rows of ``table`` with ``_reason``: NULL when the row is kept,
     else the failed checks (missing key, dangling reference columns).
 
@@ -42,7 +40,8 @@ def _checked(m: Mart, table: str, missing: DataFrame) -> DataFrame:
     so the table is shuffled only for its de-duplication.
     """
     raw = m.table(table)
-    df = raw.dropDuplicates()
+    source = raw if read is None else raw.observe(read, F.count(F.lit(1)).alias("n"))
+    df = source.dropDuplicates()
     key = SCHEMAS[table].fieldNames()[0]
     reasons = [F.when(F.col(key).isNull(), F.lit("missing_key"))]
     for i, c in enumerate(reference_columns(raw, table)):
@@ -63,36 +62,29 @@ def mart_load(m: Mart, out_dir: str) -> DataFrame:
     Per table: exact repeated rows are dropped; rows with a NULL key or a
     reference naming no row of its target go to ``_quarantine/<table>`` with
     a reason; the rest are written to ``<table>``. Returns per table the rows
-    read, repeated, quarantined and kept, counted from the source and the
-    written tables.
+    read, repeated, quarantined and kept, as counted while reading and writing.
     """
     spark: SparkSession = m.policy.sparkSession
     # One pass over all reference columns finds the values that name
     # nothing; the set is small and kept persisted (Spark recomputes lost
     # blocks from the scans) for every table's checks.
     missing = dangling_values(m).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = []
+    stats = []
     for table in TABLES:
-        # Written twice (kept and quarantined rows): persist the checked rows
-        # so the de-duplication and checks run once.
-        checked = _checked(m, table, missing).persist(StorageLevel.MEMORY_AND_DISK)
+        # Rows are counted by observations of the jobs that read and write
+        # them. The checked rows are written twice (kept and quarantined):
+        # persisted, the de-duplication and checks run once.
+        read, kept, quarantined = (Observation(f"{table}_{k}") for k in ("read", "kept", "quarantined"))
+        checked = _checked(m, table, missing, read).persist(StorageLevel.MEMORY_AND_DISK)
         (checked.filter(F.col("_reason").isNull()).drop("_reason")
+         .observe(kept, F.count(F.lit(1)).alias("n"))
          .write.mode("overwrite").parquet(f"{out_dir}/{table}"))
         (checked.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+         .observe(quarantined, F.count(F.lit(1)).alias("n"))
          .write.mode("overwrite").parquet(f"{out_dir}/_quarantine/{table}"))
         checked.unpersist()
-        for metric, df in (("read", m.table(table)),
-                           ("kept", spark.read.parquet(f"{out_dir}/{table}")),
-                           ("quarantined", spark.read.parquet(f"{out_dir}/_quarantine/{table}"))):
-            counts.append(df.groupBy(F.lit(table).alias("table_name"), F.lit(metric).alias("metric"))
-                          .agg(F.count(F.lit(1)).alias("n")))
-    listed = spark.createDataFrame([(t,) for t in TABLES], "table_name string")
-    metric = lambda name: F.coalesce(F.sum(F.when(F.col("metric") == name, F.col("n"))), F.lit(0)).cast("bigint")
-    stats = (reduce(DataFrame.unionByName, counts).groupBy("table_name")
-             .agg(metric("read").alias("rows_read"), metric("kept").alias("rows_kept"),
-                  metric("quarantined").alias("rows_quarantined")))
+        n_read, n_kept, n_quar = (int(o.get["n"]) for o in (read, kept, quarantined))
+        stats.append((table, n_read, n_read - n_kept - n_quar, n_quar, n_kept))
     missing.unpersist()
-    stats = listed.join(stats, "table_name", "left").fillna(0)
-    return stats.select("table_name", "rows_read",
-                        (F.col("rows_read") - F.col("rows_kept") - F.col("rows_quarantined")).alias("rows_repeated"),
-                        "rows_quarantined", "rows_kept")
+    return spark.createDataFrame(stats, "table_name string, rows_read bigint, rows_repeated bigint, "
+                                        "rows_quarantined bigint, rows_kept bigint")
