@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covermart import defaults as D
-from covermart.functions.temporal import floor_div, format_month
+from covermart.functions.temporal import floor_div, format_month, now_millis
 from covermart.operators.intervals import explode_month_instants
 from covermart.operators.latest import latest_per_key
 from covermart.operators.lookup import Keys, restrict
@@ -38,9 +38,10 @@ def approx_distinct_holders_by_product(m: Mart, rsd: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct("policyholder_locator", rsd).cast("double").alias("holders")))
 
 
-def in_effect_policies(m: Mart, as_of: int = D.AS_OF, schedule: str = D.SCHEDULE) -> DataFrame:
+def in_effect_policies(m: Mart, as_of: int | None = D.AS_OF, schedule: str = D.SCHEDULE) -> DataFrame:
     """Issued, never-cancelled policies on ``schedule`` (case-insensitive, blanks
-    significant) whose term strictly contains ``as_of``."""
+    significant) whose term strictly contains ``as_of`` (None: now)."""
+    as_of = now_millis() if as_of is None else as_of
     p = m.policy
     return p.filter(
         F.col("issued_timestamp").isNotNull() & F.col("cancellation_timestamp").isNull()
@@ -97,13 +98,14 @@ def _status_mods(m: Mart) -> DataFrame:
             .select("policy_locator", "effective_timestamp", "issued_timestamp", "locator", "type"))
 
 
-def policy_status(m: Mart, as_of: int = D.AS_OF) -> DataFrame:
-    """Status of each policy at ``as_of``.
+def policy_status(m: Mart, as_of: int | None = D.AS_OF) -> DataFrame:
+    """Status of each policy at ``as_of`` (None: now).
 
     The latest status-bearing modification effective by then (greatest
     effective time, then issued time with NULL lowest, then locator) sets the
     status; an unsettled grace period containing ``as_of`` overrides it.
     """
+    as_of = now_millis() if as_of is None else as_of
     mods = _status_mods(m).filter(F.col("effective_timestamp") <= F.lit(as_of))
     latest = latest_per_key(mods, ["policy_locator"],
                             ["effective_timestamp", "issued_timestamp", "locator"], ["type"])

@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType
 from covermart import defaults as D
 from covermart.functions.money import prorate
 from covermart.functions.temporal import (
-    format_month, format_ymd, in_window, known_at, overlap_ms, whole_days)
+    format_month, format_ymd, in_window, known_at, now_millis, overlap_ms, whole_days)
 from covermart.operators.intervals import explode_months_touched
 from covermart.sources.mart import Mart
 
@@ -117,17 +117,19 @@ def earned_premium_by_month(m: Mart, offset: str = D.REPORT_OFFSET) -> DataFrame
             .agg(F.sum("_earned").alias("earned_premium")))
 
 
-def earned_premium(m: Mart, as_of: int = D.AS_OF) -> DataFrame:
+def earned_premium(m: Mart, as_of: int | None = D.AS_OF) -> DataFrame:
     """Per policy and peril, premium earned as of ``as_of`` in whole days.
 
     Versions issued and started strictly before ``as_of`` and not replaced by
     then. A version that has ended earns its whole premium; a running one
     earns ``premium * days(start, as_of) / days(start, end)``, rounded
-    exactly to 6 places, NULL for a term under one day.
+    exactly to 6 places, NULL for a term under one day. ``as_of=None``
+    means now.
     """
+    as_of = now_millis() if as_of is None else as_of
     pc = m.peril_characteristics.filter(
-        (F.col("issued_timestamp") < F.lit(as_of)) & (F.col("start_timestamp") < F.lit(as_of))
-        & (F.col("replaced_timestamp").isNull() | (F.col("replaced_timestamp") > F.lit(as_of))))
+        known_at(as_of, recorded="issued_timestamp", strict=True)
+        & (F.col("start_timestamp") < F.lit(as_of)))
     pc = pc.join(_policies(m), "policy_locator", "left_semi")
     running = prorate(F.col("premium"), whole_days("start_timestamp", F.lit(as_of)),
                       whole_days("start_timestamp", "end_timestamp"), scale=6, precision=28)

@@ -70,3 +70,30 @@ def test_top_k_is_a_group_limit(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in plan
+
+
+def test_ledger_deduplication_is_hash_based(spark):
+    plan = plan_of(jobs.financial_transactions_report(spark, data_root("sf0.01")))
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_ledger_restricted_before_deduplication(spark):
+    # Premium lines are semi-joined to the invoices before the distinct, which
+    # then reuses the semi-join's partitioning instead of shuffling again.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(jobs.unearned_premium_receivable(spark, data_root("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    exchanges = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    # Ledger and invoices by invoice (semi-join, then the invoice side of the
+    # join), then per-policy sums and policies by policy: no exchange on the
+    # ledger's full projection for the de-duplication.
+    assert not any("hashpartitioning(id#" in line for line in exchanges)
+    assert len(exchanges) == 5
+
+
+def test_as_of_now_runs(spark):
+    m = Mart.from_parquet(spark, data_root("sf0.001"))
+    assert policies.policy_status(m, None).count() >= 0
+    assert premium.earned_premium(m, None).count() >= 0
