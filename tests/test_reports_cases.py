@@ -218,6 +218,9 @@ def test_flatten_numbers_groups_by_lowest_member_id(spark):
     out = fields.fields_flatten(m).collect()[0].fields
     assert out == {"channel": "agent", "drivers[1].name": "Al", "drivers[2].name": "Bo",
                    "deductible": "250,500", "drivers[2].note": None}
+    from covermart.operators.fields import map_to_columns
+    wide = map_to_columns(fields.fields_flatten(m), ["drivers[2].name", "channel", "missing"]).first()
+    assert (wide["drivers[2].name"], wide.channel, wide.missing) == ("Bo", "agent", None)
     cat = {(r.parent_name, r.field_name): (r.row_count, r.null_count) for r in fields.field_catalog(m).collect()}
     assert cat[("drivers", "note")] == (1, 1)
 
