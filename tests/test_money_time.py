@@ -60,3 +60,34 @@ def test_to_millis_matches_defaults():
     assert to_millis("2022-11-22") == D.AS_OF
     assert to_millis("2022-01-01") == D.H1_START
     assert to_millis("2022-08-01", "+00:00") == 1659312000000
+
+
+def test_month_instant_boundaries(spark):
+    from covermart.operators.intervals import explode_month_instants, explode_months_touched
+
+    nov, dec, jan = 1667286000000, 1669878000000, 1672556400000  # month starts at -07:00
+    rows = [("exact", nov, jan), ("inside", nov + 1, jan + 1), ("empty", dec, dec), ("open", dec, None),
+            ("before", 0, nov + 1), ("null", None, jan)]
+    df = spark.createDataFrame(rows, "k string, s bigint, e bigint")
+
+    def months(end_inclusive=False):
+        out = explode_month_instants(df, F.col("s"), F.col("e"), "2022-11", 3, end_inclusive=end_inclusive)
+        got = {}
+        for r in out.collect():
+            got.setdefault(r.k, []).append((r.month, r.t))
+        return {k: sorted(v) for k, v in got.items()}
+
+    half_open = months()
+    assert half_open["exact"] == [("2022-11", nov), ("2022-12", dec)]
+    assert half_open["inside"] == [("2022-12", dec), ("2023-01", jan)]
+    assert half_open["before"] == [("2022-11", nov)]
+    assert "empty" not in half_open and "null" not in half_open
+    closed = months(end_inclusive=True)
+    assert closed["exact"] == [("2022-11", nov), ("2022-12", dec), ("2023-01", jan)]
+    assert closed["empty"] == [("2022-12", dec)]
+    unbounded = explode_month_instants(df.filter("k = 'open'"), F.col("s"), None, "2022-11", 3)
+    assert sorted(r.month for r in unbounded.collect()) == ["2022-12", "2023-01"]
+
+    touched = explode_months_touched(df.filter("k = 'inside'"), "s", "e")
+    assert sorted((r.month, r.month_start, r.month_end) for r in touched.collect()) == [
+        ("2022-11", nov, dec), ("2022-12", dec, jan), ("2023-01", jan, 1675234800000)]
