@@ -25,6 +25,10 @@ RECOMMENDED_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.parquet.filterPushdown": "true",
+    # Streaming de-duplication keeps about 60 days of ledger ids as state:
+    # RocksDB holds it off the JVM heap and checkpoints it incrementally.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
 }
 
