@@ -277,3 +277,22 @@ def test_lookups_and_clamp(spark):
     m = make_mart(spark, policy=[policy("P1")], invoice=inv, financial_transaction=lines)
     capped = premium.unearned_premium_receivable(m, d(-30), clamp=True).collect()[0]
     assert (capped.earned_amount, capped.unearned_amount) == (Decimal("0.00"), Decimal("1200.00"))
+
+
+def test_window_end_boundaries(spark):
+    lines = [dict(id=i, policy_locator="P1", type="fee", amount=money(1), posted_timestamp=t)
+             for i, t in ((1, d(0)), (2, d(10)), (3, d(9.999)))]
+    pcs = [dict(locator="V1", peril_locator="R1", policy_locator="P1", premium=money(5), start_timestamp=d(0),
+                end_timestamp=d(30), created_timestamp=d(-1)),
+           dict(locator="V2", peril_locator="R1", policy_locator="P1", premium=money(7), start_timestamp=d(30),
+                end_timestamp=d(60), created_timestamp=d(-1), replaced_timestamp=d(10))]
+    m = make_mart(spark, policy=[policy("P1", issued_timestamp=d(10))], financial_transaction=lines,
+                  peril_characteristics=pcs,
+                  exposure=[dict(locator="E1", policy_locator="P1", name="vehicle", perils=[("R1", "theft")])])
+    # Half-open posting window: a line posted exactly at the end is left out.
+    assert sorted(r.id for r in ledger.financial_transactions_report(m, d(0), d(10)).collect()) == [1, 3]
+    # Closed issue window: a policy issued exactly at the end is in; a version
+    # replaced exactly at the as-of instant is not on record then.
+    rows = premium.issued_written_premium(m, d(0), d(10), d(10)).collect()
+    assert [(r.per_locator, r.premium) for r in rows] == [("R1", Decimal("5.00"))]
+    assert premium.issued_written_premium(m, d(0), d(9), d(10)).count() == 0
