@@ -60,6 +60,13 @@ class Mart:
         root = root.rstrip("/")
         return cls(lambda name: spark.read.parquet(layout.format(root=root, name=name)), **kwargs)
 
+    @classmethod
+    def from_conformed(cls, spark: SparkSession, out_dir: str) -> "Mart":
+        """Read the tables written by :func:`covermart.plans.conform.mart_load`
+        (one folder per table, copies already removed), so reports skip their
+        own de-duplication."""
+        return cls.from_parquet(spark, out_dir, layout="{root}/{name}", deduplicated=True)
+
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str, **kwargs) -> "Mart":
         """Read each table from a catalog database (Hive metastore, Unity, Glue, ...)."""

@@ -1,5 +1,7 @@
 """The conforming load and the ledger de-duplication against DuckDB counts."""
 
+from collections import Counter
+
 import duckdb
 
 from covermart.plans import conform
@@ -43,6 +45,14 @@ def test_mart_load_counts(spark, tmp_path):
         assert stats[table] == expected_counts(root, table), table
     kept = spark.read.parquet(str(tmp_path / "financial_transaction"))
     assert kept.count() == stats["financial_transaction"][3]
+    # Reports over the conformed mart equal reports over the raw tables when
+    # nothing was quarantined from the tables they read.
+    from covermart.plans import ledger
+    conformed = Mart.from_conformed(spark, str(tmp_path))
+    raw = Mart.from_parquet(spark, root)
+    assert stats["financial_transaction"][2] == 0 and stats["policy"][2] == 0
+    assert (Counter(ledger.commission_statement(conformed).collect())
+            == Counter(ledger.commission_statement(raw).collect()))
     assert "reason" in spark.read.parquet(str(tmp_path / "_quarantine" / "claim_payable")).columns
 
 
