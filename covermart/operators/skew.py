@@ -1,0 +1,41 @@
+"""Joins that keep a hot key from landing whole on one task.
+
+A detail table (ledger lines) joined to a dimension with unique keys
+(policies) by a key that one value may dominate (a fleet policy holding a
+large share of the lines): the hot keys are found by counting the key column,
+their rows join a broadcast of the few matching dimension rows (no shuffle),
+and the rest join by an ordinary shuffle. Results are exactly those of the
+plain join; only the routing of rows differs.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(keys: DataFrame, key: str, hot_share: float) -> DataFrame:
+    """Values of ``key`` holding more than ``hot_share`` of the rows of ``keys``.
+
+    At most ``1 / hot_share`` values can exceed that share, so the result has
+    a proven size bound whatever the data. Counting is a partial aggregate.
+    """
+    counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    return counts.filter(F.col(key).isNotNull() & (F.col("_n") > F.lit(total * hot_share))).select(key)
+
+
+def join_splitting_hot_keys(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+                            hot_share: float = 0.001, keys: DataFrame | None = None) -> DataFrame:
+    """``fact.join(dim, key, how)`` for a ``dim`` unique on ``key``, with hot keys
+    joined by broadcast.
+
+    ``keys`` (default: ``fact``) is where hotness is counted; a cheap
+    projection such as the raw key column is enough, since it only routes
+    rows. The broadcast sides hold at most ``1 / hot_share`` rows.
+    """
+    hot = F.broadcast(hot_keys((keys if keys is not None else fact).select(key), key, hot_share))
+    hot_fact = fact.join(hot, key, "left_semi")
+    cold_fact = fact.join(hot, key, "left_anti")
+    hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
+    return hot_fact.join(hot_dim, key, how).unionByName(cold_fact.join(dim, key, how))

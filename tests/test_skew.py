@@ -1,0 +1,18 @@
+"""Hot-key splitting gives exactly the plain join's rows. Rows are made up for the test."""
+
+from collections import Counter
+
+from covermart.operators.skew import hot_keys, join_splitting_hot_keys
+
+
+def test_split_join_equals_plain_join(spark):
+    # One key holds a third of the detail rows; NULL keys and unmatched keys included.
+    fact = [("HOT", i) for i in range(300)] + [(f"K{i % 97}", i) for i in range(600)] + [(None, 1), ("NONE", 2)]
+    dim = [("HOT", "fleet")] + [(f"K{i}", f"d{i}") for i in range(97)]
+    f = spark.createDataFrame(fact, "k string, v int")
+    d = spark.createDataFrame(dim, "k string, name string")
+    assert [r.k for r in hot_keys(f, "k", 0.05).collect()] == ["HOT"]
+    assert hot_keys(f, "k", 0.5).count() == 0
+    for how in ("inner", "left"):
+        split = join_splitting_hot_keys(f, d, "k", how, hot_share=0.05)
+        assert Counter(split.collect()) == Counter(f.join(d, "k", how).collect())
