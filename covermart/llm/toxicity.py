@@ -11,6 +11,7 @@ insult in a long text counts.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,10 +26,14 @@ BUCKETS = 1 << 17
 WINDOW = 4  # words of a passage
 
 
+def bare(word: str) -> str:
+    """A word without case or the punctuation around it."""
+    return word.lower().strip(".,;:!?#$%&*|()\"")
+
+
 def ngrams(word: str) -> np.ndarray:
-    """Buckets of a word's 3- to 5-grams and of the word itself, without case or
-    punctuation around it."""
-    raw = f"<{word.lower().strip('.,;:!?#$%&*|()\"')}>".encode()[:200]
+    """Buckets of a bare word's 3- to 5-grams and of the word itself."""
+    raw = f"<{bare(word)}>".encode()[:200]
     parts = [raw] + [raw[i:i + n] for n in (3, 4, 5) for i in range(len(raw) - n + 1)]
     return np.array([zlib.crc32(p) % BUCKETS for p in parts], np.int64)
 
@@ -103,44 +108,32 @@ def _train(bags: list[np.ndarray], label: np.ndarray, dim: int = 8, epochs: int
 
 
 def fit_texts(texts: list[str], label: np.ndarray, seed: int = 0) -> ToxicityModel:
-    """Fit to whole texts of which only the label is known. Which passages of a
-    toxic text are to blame is guessed first from n-grams that more toxic than
-    other texts hold, then twice by the model so fitted."""
+    """Fit to whole texts of which only the label is known. The passages of a
+    toxic text to learn from are those around words that far more toxic than
+    other texts hold; of the other texts they are drawn at random.
+    """
     random = np.random.default_rng(seed)
     words = [t.split() for t in texts]
     bags_of = Memo(ngrams, 200_000)
-    held = np.zeros((2, BUCKETS))  # texts of either class that hold an n-gram
+    toxic, clean = Counter(), Counter()
+    for w, y in zip(words, label):
+        (toxic if y else clean).update(set(map(bare, w)))
+    ratio = max(label.sum(), 1) / max((1 - label).sum(), 1)
+
+    def blamed(word: str) -> bool:
+        word = bare(word)
+        return toxic[word] >= 3 and toxic[word] >= 8 * ratio * (clean[word] + 0.3)
+
+    bags, marks = [], []
     for w, y in zip(words, label):
-        if w:
-            held[int(y), np.unique(np.concatenate([bags_of(x) for x in set(w)]))] += 1
-    share = (held[1] + 0.2) / (held.sum(0) + 0.2 / max(label.mean(), 1e-9))
-    suspicion = np.where(held[1] > 2, np.log(share / max(label.mean(), 1e-9)) * np.sqrt(held[1]), 0)
-    blame = Memo(lambda word: float(suspicion[bags_of(word)].max()), 200_000)
-
-    def examples(worst, n_clean: int) -> tuple[list[np.ndarray], np.ndarray]:
-        bags, marks = [], []
-        for w, y in zip(words, label):
-            if w:
-                starts = passages(len(w))
-                chosen = worst(w, starts)
-                if not y:
-                    chosen = [*chosen, *random.choice(starts, min(n_clean, len(starts)), replace=False)]
-                bags += [np.concatenate([bags_of(x) for x in w[s:s + WINDOW]]) for s in chosen]
-                marks += [y] * len(chosen)
-        return bags, np.array(marks)
-
-    def by_words(w: list[str], starts: np.ndarray) -> list[int]:
-        return [min(int(np.argmax(blame.many(w))), int(starts[-1]))]
-
-    def by_model(w: list[str], starts: np.ndarray) -> list[int]:
-        total = np.r_[0, np.cumsum(np.array(known.many(w), np.complex128))]
-        bag = total[np.minimum(starts + WINDOW, len(w))] - total[starts]
-        return [int(np.argmax(bag.real / bag.imag))]
-
-    model = ToxicityModel(*_train(*examples(by_words, 6), seed=seed))
-    for _ in range(2):
-        known = model.memo()
-        model = ToxicityModel(*_train(*examples(by_model, 4), seed=seed))
+        at = [i for i, x in enumerate(w) if blamed(x)] if y else random.integers(0, max(len(w), 1), min(len(w), 12))
+        for i in at:
+            start = max(0, min(int(random.integers(i - WINDOW + 1, i + 1)), len(w) - WINDOW))
+            bags.append(np.concatenate([bags_of(x) for x in w[start:start + WINDOW]]))
+            marks.append(y)
+    if not bags:
+        return ToxicityModel(np.zeros(BUCKETS), 0.0)
+    model = ToxicityModel(*_train(bags, np.array(marks), seed=seed))
     known = model.memo()
     margins = np.array([model.margin(t, known) for t in texts])
     if 0 < label.mean() < 1:
