@@ -35,3 +35,20 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     rows = numbered(docs)
     return rows.select(F.col(place(docs, id_col)).alias("doc_id"),
                        F.coalesce(F.col(place(docs, text_col)).cast("string"), F.lit("")).alias("text"))
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, total: int) -> DataFrame:
+    """``rows`` joined on ``key`` to ``groups``, which has one row for each key
+    and the number of its rows in ``group_size``.
+
+    Keys that hold more than one in 2,000 of all ``total`` rows are split into
+    parts of about that size, by the hash of ``spread_by``, so no task gets a
+    whole large group. There are fewer than 2,000 such keys, so their list is
+    small enough to broadcast.
+    """
+    share = max(1000, total // 2000)
+    large = F.broadcast(groups.where(F.col("group_size") > share).select(key, F.ceil(F.col("group_size") / share).cast("int").alias("parts")))
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = rows.join(large, key, "left").withColumn("part", F.pmod(F.xxhash64(spread_by), parts).cast("int")).drop("parts")
+    copies = groups.join(large, key, "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
+    return dealt.join(copies, [key, "part"]).drop("part")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covermart.llm.columns import WHITE_SPACE, numbered, place
+from covermart.llm.columns import WHITE_SPACE, join_groups, numbered, place
 
 #: Bits of one block: what ``bitmap_construct_agg`` builds.
 BLOCK_BITS = 32768
@@ -43,12 +43,12 @@ def _is_set(bits: Column, bit: Column) -> Column:
     return F.shiftright(byte, 0).bitwiseAND(F.element_at(F.array(*(F.lit(1 << i) for i in range(8))), (bit % 8).cast("int") + 1)) != 0
 
 
-def _tested(docs: DataFrame, text_col: str, max_filter_mb: int) -> DataFrame:
+def _tested(docs: DataFrame, text_col: str, max_filter_mb: int, total: int) -> DataFrame:
     """``docs`` by column number, with ``key_text`` and ``repeated``."""
     rows = numbered(docs).withColumn("key_text", without_white_space(F.col(place(docs, text_col))))
     rows = rows.withColumn("key", F.xxhash64("key_text"))
     # 16 bits a row keep false alarms near 2 %; the filter's size has a fixed bound.
-    blocks = max(1, min(16 * docs.count() // BLOCK_BITS + 1, max_filter_mb * 256))
+    blocks = max(1, min(16 * total // BLOCK_BITS + 1, max_filter_mb * 256))
     known = F.broadcast(repeated_filter(rows.select("key"), blocks))
     bit = _bits(F.col("key"))
     return (rows.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks))).join(known, "block", "left")
@@ -75,13 +75,14 @@ def mark_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows per MB more rows shuffle; the result stays the same.
     """
     doc_id, text = F.col(place(docs, id_col)), F.col(place(docs, text_col))
-    rows = _tested(docs, text_col, max_filter_mb).select(
+    total = docs.count()
+    rows = _tested(docs, text_col, max_filter_mb, total).select(
         doc_id.alias("doc_id"), F.sha2("key_text", 256).alias("text_sha256"), _rank(text, doc_id).alias("rank"), "repeated")
     single = rows.where(~F.col("repeated")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256")
     copies = rows.where("repeated")
     groups = copies.groupBy("text_sha256").agg(F.min("rank").alias("first"), F.count(F.lit(1)).alias("group_size"))
-    marked = copies.join(groups, "text_sha256").select(
+    marked = join_groups(copies, groups, "text_sha256", "doc_id", total).select(
         "doc_id", F.col("first.id").alias("keep_id"), "group_size",
         F.col("doc_id").eqNullSafe(F.col("first.id")).alias("kept"), "text_sha256")
     return single.unionByName(marked)
@@ -94,7 +95,7 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     one row per task and text before anything is shuffled."""
     columns = [f"c{i}" for i in range(len(docs.columns))]
     doc_id, text = F.col(place(docs, id_col)), F.col(place(docs, text_col))
-    rows = _tested(docs, text_col, max_filter_mb)
+    rows = _tested(docs, text_col, max_filter_mb, docs.count())
     single = rows.where(~F.col("repeated")).select(*columns)
     first = (rows.where("repeated").groupBy(F.sha2("key_text", 256))
              .agg(F.min_by(F.struct(*columns), _rank(text, doc_id)).alias("row")).select("row.*"))

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covermart.llm.columns import numbered, place
+from covermart.llm.columns import join_groups, numbered, place
 
 # Elements without an end tag, inline elements, and elements that hold no article.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -159,5 +159,6 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                 yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kinds = dict(rows.dtypes)
-    return rows.join(cut, "host", "left").select("page_id", "url", "html", "cut").mapInArrow(
+    hosts = rows.groupBy("host").agg(F.count(F.lit(1)).alias("group_size")).join(cut, "host", "left")
+    return join_groups(rows, hosts, "host", "page_id", pages.count()).select("page_id", "url", "html", "cut").mapInArrow(
         run, f"page_id {kinds['page_id']}, url {kinds['url']}, text string")

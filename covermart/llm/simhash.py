@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covermart.llm.columns import id_and_text, let, numbered, place
+from covermart.llm.columns import id_and_text, join_groups, let, numbered, place
 from covermart.llm.components import connected_components
 
 #: Fingerprints compared at one anchor by one task; more are split into blocks.
@@ -161,12 +161,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3,
     returned; other columns are dropped.
     """
     rows = fingerprints(docs, shingle_words, id_col, text_col).checkpoint()
-    firsts = rows.groupBy("bits").agg(F.min("doc_id").alias("first")).checkpoint()
+    firsts = rows.groupBy("bits").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("group_size")).checkpoint()
     roots = connected_components(near_links(firsts.select("bits"), distance))
-    grouped = firsts.join(roots, firsts.bits == roots.node, "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
+    grouped = firsts.join(roots, firsts.bits == roots.node, "left").select(
+        "bits", "first", "group_size", F.coalesce("root", "bits").alias("root"))
     least = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = grouped.join(least, "root").select("bits", "component_id")
-    return rows.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    named = grouped.join(least, "root").select("bits", "group_size", "component_id")
+    return join_groups(rows, named, "bits", "doc_id", rows.count()).select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3,
