@@ -31,13 +31,27 @@ def prorate(amount: Column, numerator: Column, denominator: Column, scale: int =
             precision: int = 18) -> Column:
     """``round(amount * numerator / denominator, scale)``, half away from zero, exactly.
 
-    ``amount`` is a decimal with at most ``scale`` places; ``numerator`` and
-    ``denominator`` are integers. NULL when the denominator is not positive.
+    ``amount`` is a decimal with at most two places, or ``scale`` if that is
+    more; ``numerator`` and ``denominator`` are integers. Only the quotient is
+    rounded. NULL when the denominator is not positive.
     """
-    units = (amount * F.lit(10 ** scale)).cast(_INT)
+    places = max(scale, 2)
+    units = (amount * F.lit(10 ** places)).cast(_INT)
     x = units * numerator.cast(DecimalType(20, 0))
-    d = denominator.cast(DecimalType(20, 0))
+    d = denominator.cast(DecimalType(20, 0)) * F.lit(10 ** (places - scale))
     magnitude = exact_div(F.abs(x) * F.lit(2) + d, d * F.lit(2))
     signed = F.when(x < 0, -magnitude).otherwise(magnitude)
     value = (signed / F.lit(10 ** scale)).cast(DecimalType(precision, scale))
     return F.when(d > 0, value)
+
+
+def share(amount: Column, numerator: Column, denominator: Column) -> Column:
+    """``amount * numerator / denominator`` in units of 10**-12, cut to a whole
+    number. Sums of these are exact, so they don't depend on the order of rows;
+    :func:`from_share` gives the sum as a double."""
+    units = (amount * F.lit(100)).cast(DecimalType(18, 0)).cast(_INT) * numerator.cast(DecimalType(20, 0)) * F.lit(10 ** 10)
+    return exact_div(units, denominator)
+
+
+def from_share(total: Column) -> Column:
+    return total.cast("double") / F.lit(1e12)

@@ -8,7 +8,6 @@ under :func:`covermart.session.work_dir` and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.storagelevel import StorageLevel
 
 from covermart import defaults as D
 from covermart.plans import claims, conform, coverage, fields, ledger, policies, premium, quality
@@ -29,14 +28,11 @@ def _mart(spark: SparkSession, root: str) -> Mart:
 def _written(spark: SparkSession, root: str, report: str, df: DataFrame) -> DataFrame:
     """Write ``df`` as the stamped CSV file of ``report`` and return it.
 
-    The report is persisted (memory, spilling to disk) so that the CSV file
-    and the returned rows come from one computation; lost blocks are
-    recomputed from the report's lineage.
+    Nothing stays persisted, so each call reads the tables as they are then.
     """
     file_name = dict(pack_files(D.WINDOW_START, D.WINDOW_END))[report]
     if report == "on_risk_report":
         file_name = f"on_risk_report_{D.AS_OF}.csv"
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     write_csv_report(df, f"{work_dir(spark, 'reports', root)}/{file_name}")
     return df
 
@@ -92,6 +88,10 @@ def policy_grace_periods(spark: SparkSession, root: str) -> DataFrame:
     return policies.policy_grace_periods(_mart(spark, root))
 
 
+def grace_outcome_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return policies.grace_outcome_by_product(_mart(spark, root))
+
+
 def grace_periods_active(spark: SparkSession, root: str) -> DataFrame:
     return policies.grace_periods_active(_mart(spark, root))
 

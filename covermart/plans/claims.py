@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from covermart import defaults as D
+from covermart.functions.money import from_share, share
 from covermart.functions.temporal import floor_div, in_window, local_year, overlap_ms
 from covermart.operators.latest import latest_element
 from covermart.operators.lookup import match_reversals
@@ -203,8 +204,7 @@ def loss_ratio_by_product(m: Mart, start: int = D.H1_START, end: int = D.YEAR_EN
     paid = (per_sub.join(subs, "sub_claim_locator").join(claims, "claim_locator")
             .groupBy("product_name").agg(F.sum("_paid").alias("_paid")))
     period = F.col("end_timestamp") - F.col("start_timestamp")
-    earned_piece = (F.col("premium").cast("double")
-                    * overlap_ms("start_timestamp", "end_timestamp", start, end) / period)
+    earned_piece = share(F.col("premium"), overlap_ms("start_timestamp", "end_timestamp", start, end), period)
     per_policy = (m.peril_characteristics
                   .filter(F.col("issued_timestamp").isNotNull() & F.col("replaced_timestamp").isNull()
                           & (F.col("end_timestamp") > F.col("start_timestamp"))
@@ -212,7 +212,7 @@ def loss_ratio_by_product(m: Mart, start: int = D.H1_START, end: int = D.YEAR_EN
                   .groupBy("policy_locator").agg(F.sum(earned_piece).alias("_earned")))
     pol = m.policy.select(F.col("locator").alias("policy_locator"), "product_name")
     earned = (per_policy.join(pol, "policy_locator").groupBy("product_name")
-              .agg(F.sum("_earned").alias("_earned")))
+              .agg(from_share(F.sum("_earned")).alias("_earned")))
     out = paid.join(earned, "product_name", "full").select(
         "product_name", F.coalesce("_paid", _zero()).cast(SUM).alias("paid_amount"),
         F.coalesce(F.col("_earned"), F.lit(0.0)).alias("earned_premium"))

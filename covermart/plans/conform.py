@@ -4,7 +4,7 @@ the same tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -31,7 +31,7 @@ def write_ledger_dedupe(m: Mart, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/conformed")
 
 
-def _checked(m: Mart, table: str, missing: DataFrame, read: Observation | None = None) -> DataFrame:
+def _checked(m: Mart, table: str, missing: DataFrame) -> DataFrame:
     """Distinct rows of ``table`` with ``_reason``: NULL when the row is kept,
     else the failed checks (missing key, dangling reference columns).
 
@@ -40,11 +40,11 @@ def _checked(m: Mart, table: str, missing: DataFrame, read: Observation | None =
     so the table is shuffled only for its de-duplication.
     """
     raw = m.table(table)
-    source = raw if read is None else raw.observe(read, F.count(F.lit(1)).alias("n"))
-    df = source.dropDuplicates()
+    df = raw.dropDuplicates()
     key = SCHEMAS[table].fieldNames()[0]
     reasons = [F.when(F.col(key).isNull(), F.lit("missing_key"))]
-    for i, c in enumerate(reference_columns(raw, table)):
+    declared = SCHEMAS[table].fieldNames()  # added columns pass through unchecked
+    for i, c in enumerate(c for c in reference_columns(raw, table) if c in declared):
         bad = (missing.filter((F.col("table_name") == table) & (F.col("column_name") == c))
                .select(F.col("target").alias(f"_t{i}"), F.col("key").alias(f"_k{i}"),
                        F.lit(True).alias(f"_bad{i}")))
@@ -62,7 +62,7 @@ def mart_load(m: Mart, out_dir: str) -> DataFrame:
     Per table: exact repeated rows are dropped; rows with a NULL key or a
     reference naming no row of its target go to ``_quarantine/<table>`` with
     a reason; the rest are written to ``<table>``. Returns per table the rows
-    read, repeated, quarantined and kept, as counted while reading and writing.
+    read, repeated, quarantined and kept.
     """
     spark: SparkSession = m.policy.sparkSession
     # One pass over all reference columns finds the values that name
@@ -71,19 +71,16 @@ def mart_load(m: Mart, out_dir: str) -> DataFrame:
     missing = dangling_values(m).persist(StorageLevel.MEMORY_AND_DISK)
     stats = []
     for table in TABLES:
-        # Rows are counted by observations of the jobs that read and write
-        # them. The checked rows are written twice (kept and quarantined):
-        # persisted, the de-duplication and checks run once.
-        read, kept, quarantined = (Observation(f"{table}_{k}") for k in ("read", "kept", "quarantined"))
-        checked = _checked(m, table, missing, read).persist(StorageLevel.MEMORY_AND_DISK)
-        (checked.filter(F.col("_reason").isNull()).drop("_reason")
-         .observe(kept, F.count(F.lit(1)).alias("n"))
-         .write.mode("overwrite").parquet(f"{out_dir}/{table}"))
+        # The checked rows are written twice (kept and quarantined): persisted,
+        # the de-duplication and checks run once. Rows are counted in what was
+        # read and written, so a task that ran twice counts once.
+        checked = _checked(m, table, missing).persist(StorageLevel.MEMORY_AND_DISK)
+        kept, quarantined = f"{out_dir}/{table}", f"{out_dir}/_quarantine/{table}"
+        checked.filter(F.col("_reason").isNull()).drop("_reason").write.mode("overwrite").parquet(kept)
         (checked.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-         .observe(quarantined, F.count(F.lit(1)).alias("n"))
-         .write.mode("overwrite").parquet(f"{out_dir}/_quarantine/{table}"))
+         .write.mode("overwrite").parquet(quarantined))
         checked.unpersist()
-        n_read, n_kept, n_quar = (int(o.get["n"]) for o in (read, kept, quarantined))
+        n_read, n_kept, n_quar = (df.count() for df in (m.table(table), spark.read.parquet(kept), spark.read.parquet(quarantined)))
         stats.append((table, n_read, n_read - n_kept - n_quar, n_quar, n_kept))
     missing.unpersist()
     return spark.createDataFrame(stats, "table_name string, rows_read bigint, rows_repeated bigint, "

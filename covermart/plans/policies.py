@@ -85,6 +85,25 @@ def grace_periods_active(m: Mart, as_of: int = D.AS_OF) -> DataFrame:
             .withColumn("days_left", floor_div(F.col("grace_end") - F.lit(as_of), D.DAY_MS)))
 
 
+def grace_outcome_by_product(m: Mart) -> DataFrame:
+    """How grace periods end, per product and month of their start: settled, in
+    a lapse, in a cancellation, or still open. An unsettled period ends as the
+    last lapse, cancellation or reinstatement in effect within it says."""
+    graces = m.policy.select(F.col("locator").alias("policy_locator"), "product_name", F.posexplode("grace_periods").alias("n", "g"))
+    events = (m.policy_modification.filter(F.col("type").isin("lapse", "cancel", "reinstate"))
+              .select("policy_locator", F.struct("effective_timestamp", "issued_timestamp", "locator", "type").alias("event")))
+    last = (graces.filter(F.col("g.settled_timestamp").isNull()).join(events, "policy_locator")
+            .filter(F.col("event.effective_timestamp").between(F.col("g.start_timestamp"), F.col("g.end_timestamp")))
+            .groupBy("policy_locator", "n").agg(F.max("event")["type"].alias("ending")))
+    ending = F.when(F.col("g.settled_timestamp").isNotNull(), "settled").otherwise(
+        F.when(F.col("ending") == "lapse", "lapsed").when(F.col("ending") == "cancel", "cancelled").otherwise("open"))
+    return (graces.join(last, ["policy_locator", "n"], "left")
+            .select("product_name", format_month(F.col("g.start_timestamp")).alias("month"), ending.alias("ending"))
+            .groupBy("product_name", "month").agg(
+                F.count(F.lit(1)).alias("grace_count"),
+                *(F.count_if(F.col("ending") == e).alias(f"{e}_count") for e in ("settled", "lapsed", "cancelled", "open"))))
+
+
 def _status_label(mod_type: Column) -> Column:
     expr = None
     for t, label in STATUS_BY_TYPE.items():

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from covermart import defaults as D
-from covermart.functions.money import prorate
+from covermart.functions.money import from_share, prorate, share
 from covermart.functions.temporal import (
     format_month, format_ymd, in_window, known_at, now_millis, overlap_ms, whole_days)
 from covermart.operators.intervals import explode_months_touched
@@ -110,11 +110,11 @@ def earned_premium_by_month(m: Mart, offset: str = D.REPORT_OFFSET) -> DataFrame
                                   F.col("month_end")).alias("_ov"))
              .filter(F.col("_ov") > 0)
              .select("policy_locator", "month",
-                     (F.col("premium").cast("double") * F.col("_ov") / F.col("_period")).alias("_earned")))
+                     share(F.col("premium"), F.col("_ov"), F.col("_period")).alias("_earned")))
     per_policy = piece.groupBy("policy_locator", "month").agg(F.sum("_earned").alias("_earned"))
     return (per_policy.join(_policies(m, "product_name", "currency"), "policy_locator")
             .groupBy("product_name", "currency", "month")
-            .agg(F.sum("_earned").alias("earned_premium")))
+            .agg(from_share(F.sum("_earned")).alias("earned_premium")))
 
 
 def earned_premium(m: Mart, as_of: int | None = D.AS_OF) -> DataFrame:
@@ -155,7 +155,7 @@ def _unearned_lines(m: Mart, as_of: int, currency_decimals: int, clamp: bool = F
     unearned = prorate(F.col("amount"), remaining, period, scale=currency_decimals)
     return lines.join(inv, "invoice_locator").select(
         "policy_locator", "amount", unearned.alias("unearned"),
-        (F.col("amount") - unearned).cast(DecimalType(18, currency_decimals)).alias("earned"))
+        (F.col("amount") - unearned).cast(DecimalType(18, max(currency_decimals, 2))).alias("earned"))
 
 
 def unearned_premium_receivable(m: Mart, as_of: int = D.AS_OF, currency_decimals: int = 2,
@@ -169,7 +169,7 @@ def unearned_premium_receivable(m: Mart, as_of: int = D.AS_OF, currency_decimals
     out = per_policy.join(_policies(m, "product_name"), "policy_locator")
     if not include_fully_earned:
         out = out.filter(F.col("unearned_amount").isNotNull() & (F.col("unearned_amount") != 0))
-    sum_t = DecimalType(28, currency_decimals)
+    sum_t = DecimalType(28, max(currency_decimals, 2))
     return (out.select("policy_locator", "product_name",
                        F.col("total_amount").cast(sum_t).alias("total_amount"),
                        F.col("earned_amount").cast(sum_t).alias("earned_amount"),
@@ -181,7 +181,7 @@ def unearned_premium_by_product(m: Mart, as_of: int = D.AS_OF, currency_decimals
     """Unearned premium receivable at ``as_of`` per product and currency."""
     per_policy = _unearned_lines(m, as_of, currency_decimals).groupBy("policy_locator").agg(
         F.sum("amount").alias("_t"), F.sum("earned").alias("_e"), F.sum("unearned").alias("_u"))
-    sum_t = DecimalType(28, currency_decimals)
+    sum_t = DecimalType(28, max(currency_decimals, 2))
     return (per_policy.join(_policies(m, "product_name", "currency"), "policy_locator")
             .groupBy("product_name", "currency")
             .agg(F.sum("_t").cast(sum_t).alias("total_amount"),

@@ -14,9 +14,11 @@ from covermart.sources.schemas import LEVEL_TABLES, SCHEMAS, TABLES
 
 
 def reference_columns(df: DataFrame, table: str) -> list[str]:
-    """Top-level ``*_locator`` columns of ``table`` other than its own key."""
-    key = SCHEMAS[table].fieldNames()[0]
-    return [c for c in df.columns if c.endswith("_locator") and c != key]
+    """Top-level ``*_locator`` columns of ``table`` that name something: the
+    declared ones other than its own key, and added ones named after a table."""
+    declared = SCHEMAS[table].fieldNames()
+    return [c for c in df.columns if c.endswith("_locator") and c != declared[0]
+            and (c in declared or c[: -len("_locator")] in TABLES)]
 
 
 def reference_target(table: str, column: str) -> Column:

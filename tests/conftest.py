@@ -19,9 +19,7 @@ def spark(tmp_path_factory):
     session = build_session(master="local[4]", shuffle_partitions=8,
                             extra={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = str(tmp_path_factory.mktemp("checkpoint"))
-        session.conf.set("spark.checkpoint.dir", folder)
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoint")))
     session.conf.set("covermart.output.dir", str(tmp_path_factory.mktemp("output")))
     yield session

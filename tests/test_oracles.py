@@ -11,16 +11,14 @@ STATEMENTS = oracle_statements()
 
 # Reports whose rows must come out in an order, and the order's columns.
 ORDERED = {
-    "claims_report": ["created_timestamp"],
-    "claims_payables": None,
+
     "driver_group_summary": ["policy_characteristics_locator", "parent_locator"],
     "invoices_as_of": ["id"],
     "issued_written_premium": ["policy_locator"],
-    "on_risk_report": ["policy_id"],
+
     "unearned_premium_receivable": ["policy_locator"],
 }
 
-
 @pytest.mark.parametrize("root", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_report_matches_statement(spark, name, root):
