@@ -30,9 +30,11 @@ def _written(spark: SparkSession, root: str, report: str, df: DataFrame) -> Data
 
     Nothing stays persisted, so each call reads the tables as they are then.
     """
-    file_name = dict(pack_files(D.WINDOW_START, D.WINDOW_END))[report]
-    if report == "on_risk_report":
-        file_name = f"on_risk_report_{D.AS_OF}.csv"
+    if report.startswith("on_risk"):
+        file_name = f"{report}_{D.AS_OF}.csv"
+    else:
+        file_name = dict(pack_files(D.WINDOW_START, D.WINDOW_END)).get(
+            report, f"{report}_{D.WINDOW_START}_{D.WINDOW_END}.csv")
     write_csv_report(df, f"{work_dir(spark, 'reports', root)}/{file_name}")
     return df
 
@@ -47,6 +49,18 @@ def all_policies_report(spark: SparkSession, root: str) -> DataFrame:
     return _written(spark, root, "all_policies_report", coverage.all_policies_report(_mart(spark, root)))
 
 
+def on_risk_wide(spark: SparkSession, root: str) -> DataFrame:
+    """The on-risk report with a column per custom field, for spreadsheets; also written as CSV."""
+    return _written(spark, root, "on_risk_wide",
+                    coverage.on_risk_report(_mart(spark, root), shown=coverage.WIDE_FIELDS))
+
+
+def all_policies_wide(spark: SparkSession, root: str) -> DataFrame:
+    """The all-policies report with a column per custom field; also written as CSV."""
+    return _written(spark, root, "all_policies_wide",
+                    coverage.all_policies_report(_mart(spark, root), shown=coverage.WIDE_FIELDS))
+
+
 def in_force_by_month(spark: SparkSession, root: str) -> DataFrame:
     return coverage.in_force_by_month(_mart(spark, root))
 

@@ -31,16 +31,18 @@ def write_ledger_dedupe(m: Mart, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/conformed")
 
 
-def _checked(m: Mart, table: str, missing: DataFrame) -> DataFrame:
-    """Distinct rows of ``table`` with ``_reason``: NULL when the row is kept,
-    else the failed checks (missing key, dangling reference columns).
+# Up to this many dangling values (some 100 MB) are broadcast to the tables' checks.
+BROADCAST_VALUES = 1_000_000
 
-    ``missing`` holds the few reference values that name nothing; rows are
-    flagged by joining that small set, which adaptive execution broadcasts,
-    so the table is shuffled only for its de-duplication.
+
+def _checked(m: Mart, table: str, missing: DataFrame, small: bool) -> DataFrame:
+    """Rows of ``table`` with ``_reason``: NULL when the row is kept, else the
+    failed checks (missing key, dangling reference columns).
+
+    ``missing`` holds the reference values that name nothing. If they are
+    ``small``, rows are flagged as they are scanned; otherwise by plain joins.
     """
-    raw = m.table(table)
-    df = raw.dropDuplicates()
+    df = raw = m.table(table)
     key = SCHEMAS[table].fieldNames()[0]
     reasons = [F.when(F.col(key).isNull(), F.lit("missing_key"))]
     declared = SCHEMAS[table].fieldNames()  # added columns pass through unchecked
@@ -48,6 +50,7 @@ def _checked(m: Mart, table: str, missing: DataFrame) -> DataFrame:
         bad = (missing.filter((F.col("table_name") == table) & (F.col("column_name") == c))
                .select(F.col("target").alias(f"_t{i}"), F.col("key").alias(f"_k{i}"),
                        F.lit(True).alias(f"_bad{i}")))
+        bad = F.broadcast(bad) if small else bad
         df = df.join(bad, (reference_target(table, c) == F.col(f"_t{i}")) & (F.col(c) == F.col(f"_k{i}")),
                      "left")
         reasons.append(F.when(F.col(f"_bad{i}"), F.lit(f"dangling:{c}")))
@@ -66,20 +69,20 @@ def mart_load(m: Mart, out_dir: str) -> DataFrame:
     """
     spark: SparkSession = m.policy.sparkSession
     # One pass over all reference columns finds the values that name
-    # nothing; the set is small and kept persisted (Spark recomputes lost
-    # blocks from the scans) for every table's checks.
+    # nothing; only these values stay persisted (Spark recomputes lost blocks
+    # from the scans) for every table's checks.
     missing = dangling_values(m).persist(StorageLevel.MEMORY_AND_DISK)
+    small = missing.count() <= BROADCAST_VALUES
     stats = []
     for table in TABLES:
-        # The checked rows are written twice (kept and quarantined): persisted,
-        # the de-duplication and checks run once. Rows are counted in what was
-        # read and written, so a task that ran twice counts once.
-        checked = _checked(m, table, missing).persist(StorageLevel.MEMORY_AND_DISK)
+        # Each row is written once, kept or quarantined. Copies are removed after
+        # the split, so the second scan shuffles failing rows alone. Rows are
+        # counted in what was read and written: a task that ran twice counts once.
+        checked = _checked(m, table, missing, small)
         kept, quarantined = f"{out_dir}/{table}", f"{out_dir}/_quarantine/{table}"
-        checked.filter(F.col("_reason").isNull()).drop("_reason").write.mode("overwrite").parquet(kept)
+        checked.filter(F.col("_reason").isNull()).drop("_reason").dropDuplicates().write.mode("overwrite").parquet(kept)
         (checked.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-         .write.mode("overwrite").parquet(quarantined))
-        checked.unpersist()
+         .dropDuplicates().write.mode("overwrite").parquet(quarantined))
         n_read, n_kept, n_quar = (df.count() for df in (m.table(table), spark.read.parquet(kept), spark.read.parquet(quarantined)))
         stats.append((table, n_read, n_read - n_kept - n_quar, n_quar, n_kept))
     missing.unpersist()

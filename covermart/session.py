@@ -24,6 +24,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.files.maxPartitionBytes": "256MB",
+    # A large scan joined to a filtered table first drops rows by a Bloom filter
+    # of that table's keys. The filter is 8 MB at most whatever it is built from,
+    # so the size of the filtered table need not hold it back.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "100TB",
     "spark.sql.parquet.filterPushdown": "true",
     # Streaming de-duplication keeps about 60 days of ledger ids as state:
     # RocksDB holds it off the JVM heap and checkpoints it incrementally.

@@ -132,10 +132,11 @@ class Mart:
         keeps the shuffle narrow.
 
         ``within`` (a DataFrame with column ``key``) restricts the lines by a
-        semi-join before de-duplication: when it is small the semi-join is a
-        broadcast and only the surviving lines are shuffled; otherwise the
-        semi-join's partitioning by ``key`` already groups copies together, so
-        the de-duplication adds no second shuffle of the ledger.
+        semi-join before de-duplication. Where it filters its own table, Spark
+        tests the ledger against a Bloom filter of its keys in the scan, so most
+        other lines are never shuffled. The surviving lines are then spread by
+        ``id``: a large invoice is split in the semi-join and never gathers in
+        one task of the de-duplication.
         """
         wanted = ["id"] + [c for c in cols if c != "id"]
         df = self.table("financial_transaction").select(*wanted)
@@ -143,6 +144,8 @@ class Mart:
             if key not in wanted:
                 raise ValueError(f"{key} must be one of the ledger columns")
             df = df.join(within.select(key), key, "left_semi")
+            if not self.deduplicated:
+                df = df.repartition("id")
         return df if self.deduplicated else df.distinct()
 
     def fields(self, *cols: str, include_groups: bool = False) -> DataFrame:

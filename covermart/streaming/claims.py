@@ -11,10 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from covermart.operators.latest import latest_element
-from covermart.session import checkpoint_dir
 
 STATE_COLUMNS = ("claim_locator", "policy_locator", "product_name", "discarded", "version_id",
                  "claim_status", "status_timestamp", "incident_timestamp", "notification_timestamp")
@@ -46,33 +44,40 @@ def merge_claims(current: DataFrame, incoming: DataFrame) -> DataFrame:
     ).select(*STATE_COLUMNS)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _versions(spark: SparkSession, table_path: str) -> dict[int, bool]:
+    """Version numbers under ``table_path``, and whether each was written to its end."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folder = path(table_path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return {}
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return {int(n[1:]): fs.exists(path(f"{table_path}/{n}/_SUCCESS"))
+            for n in names if n[:1] == "v" and n[1:].isdigit()}
+
+
+def read_claim_state(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest complete version of the table (no rows before the first upsert)."""
+    complete = [n for n, done in _versions(spark, table_path).items() if done]
+    if not complete:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return spark.read.schema(STATE_SCHEMA).parquet(f"{table_path}/v{max(complete)}")
 
 
 def upsert_claim_state(claims: DataFrame, table_path: str) -> DataFrame:
     """Merge the current revisions of ``claims`` into the table at ``table_path``
     (created if missing) and return the table as written.
 
-    The merged result is checkpointed to the session's shared checkpoint
-    folder before the table is replaced, so the new table never reads from
-    the files it overwrites.
+    Each merge writes a new version ``v<n>`` beside the older ones, and readers
+    switch to it once Spark has marked it complete: a run that stops half-way
+    leaves the table as it was. Older versions stay for readers that still use
+    them, until whoever owns the folder removes them. One writer at a time.
     """
     spark = claims.sparkSession
-    incoming = claim_revisions(claims)
-    if _exists(spark, table_path):
-        current = spark.read.parquet(table_path)
-    else:
-        current = spark.createDataFrame([], STATE_SCHEMA)
-    checkpoint_dir(spark)
-    # Persisting first lets the eager checkpoint compute the merge once.
-    staged = merge_claims(current, incoming).persist(StorageLevel.MEMORY_AND_DISK)
-    merged = staged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table_path)
-    staged.unpersist()
-    return spark.read.parquet(table_path)
+    merged = merge_claims(read_claim_state(spark, table_path), claim_revisions(claims))
+    version = max(_versions(spark, table_path), default=0) + 1
+    merged.write.parquet(f"{table_path}/v{version}")
+    return read_claim_state(spark, table_path)
 
 
 def upsert_claim_stream(claims: DataFrame, table_path: str, checkpoint_path: str):

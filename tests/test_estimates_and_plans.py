@@ -8,7 +8,7 @@ import math
 from pyspark.sql import functions as F
 
 from covermart import jobs
-from covermart.plans import policies, premium
+from covermart.plans import ledger, policies, premium
 from covermart.sources.mart import Mart
 from tests.conftest import data_root
 
@@ -77,20 +77,43 @@ def test_ledger_deduplication_is_hash_based(spark):
     assert "SortAggregate" not in plan and "HashAggregate" in plan
 
 
-def test_ledger_restricted_before_deduplication(spark):
-    # Premium lines are semi-joined to the invoices before the distinct, which
-    # then reuses the semi-join's partitioning instead of shuffling again.
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
+def test_other_invoices_lines_dropped_before_the_shuffle(spark):
+    # The size from which Spark adds the filter is lowered to that of the test tables.
+    size = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+    spark.conf.set(size, "0")
     try:
-        plan = plan_of(jobs.unearned_premium_receivable(spark, data_root("sf0.01")))
+        for job in (jobs.payable_commissions, jobs.paid_financial_transactions, jobs.unearned_premium_receivable):
+            plan = plan_of(job(spark, data_root("sf0.01")))
+            assert "might_contain" in plan
+            # Copies are then removed by id, which spreads a large invoice.
+            assert "REPARTITION_BY_COL" in plan
     finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    exchanges = [line for line in plan.splitlines() if "hashpartitioning(" in line]
-    # Ledger and invoices by invoice (semi-join, then the invoice side of the
-    # join), then per-policy sums and policies by policy: no exchange on the
-    # ledger's full projection for the de-duplication.
-    assert not any("hashpartitioning(id#" in line for line in exchanges)
-    assert len(exchanges) == 5
+        spark.conf.unset(size)
+
+
+def test_commissions_read_the_ledger_once(spark):
+    plan = jobs.payable_commissions(spark, data_root("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("commission_recipient#") > 0
+    assert sum("Relation" in line and "tax_name" in line for line in plan.splitlines()) == 1
+
+
+def test_large_policy_split_in_the_ledger_join(spark):
+    # Thresholds lowered to the size of the test tables, where one policy holds a tenth of the lines.
+    low = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+           "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
+           "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+           "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key, None) for key in low}
+    for key, value in low.items():
+        spark.conf.set(key, value)
+    try:
+        df = ledger.financial_transactions_report(Mart.from_parquet(spark, data_root("sf0.01")), 0, 2**62)
+        df.collect()
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def test_as_of_now_runs(spark):

@@ -225,6 +225,37 @@ def test_flatten_numbers_groups_by_lowest_member_id(spark):
     assert cat[("drivers", "note")] == (1, 1)
 
 
+def test_wide_reports_show_named_fields(spark):
+    f = lambda i, level, owner, n, v, pn=None, pl=None: dict(
+        id=i, level=level, characteristics_locator=owner, parent_name=pn, parent_locator=pl, field_name=n,
+        field_value=v, is_group=False)
+    span = dict(start_timestamp=0, end_timestamp=100, issued_timestamp=0, created_timestamp=0)
+    version = dict(policy_locator="P1", policy_characteristics_locator="PC1", exposure_characteristics_locator="EC1",
+                   policy_modification_locator="M1", premium=money(1), **span)
+    m = make_mart(
+        spark, policy=[dict(locator="P1", product_name="renters", payment_schedule_name="monthly")],
+        exposure=[dict(locator="E1", policy_locator="P1", name="contents", perils=[("R1", "fire"), ("R2", "theft")])],
+        policy_characteristics=[dict(locator="PC1", policy_locator="P1", **span)],
+        exposure_characteristics=[dict(locator="EC1", policy_locator="P1", exposure_locator="E1", **span)],
+        policy_modification=[dict(locator="M1", policy_locator="P1", name="new")],
+        peril_characteristics=[version | dict(locator="V1", peril_locator="R1"), version | dict(locator="V2", peril_locator="R2")],
+        characteristics_field=[
+            f(9, "policy", "PC1", "driver_firstname", "Al", "drivers", None), f(9, "policy", "PC1", "driver_firstname", "Al", "drivers", None),
+            f(3, "policy", "PC1", "age", "30", "drivers", "g2"), f(4, "policy", "PC1", "driver_firstname", " Bo", "drivers", "g2"),
+            f(6, "peril", "V1", "deductible", "500"), f(5, "peril", "V1", "deductible", "250"),
+            f(7, "peril", "V1", "deductible", None), f(8, "exposure", "EC1", "Make", "x")])
+    for report in (coverage.on_risk_report(m, "renters", 50, shown=coverage.WIDE_FIELDS),
+                   coverage.all_policies_report(m, "renters", 50, 60, shown=coverage.WIDE_FIELDS)):
+        rows = {r.peril_characteristics_locator: r for r in report.collect()}
+        assert rows.keys() == {"V1", "V2"} and len(report.columns) == len(set(report.columns))
+        for r in rows.values():
+            assert (r.policy_field_drivers_1_driver_firstname, r.policy_field_drivers_2_driver_firstname,
+                    r.policy_field_drivers_3_driver_firstname, r.policy_field_channel, r.exposure_field_make) == (" Bo", "Al", None, None, None)
+        assert (rows["V1"].peril_field_deductible, rows["V2"].peril_field_deductible) == ("250,500", None)
+    one = coverage.on_risk_report(m, "renters", 50, shown={"peril": ["deductible"]})
+    assert one.columns[-2:] == ["peril_characteristics_locator", "peril_field_deductible"]
+
+
 def test_overlapping_pairs_match_brute_force(spark):
     import itertools
     import random

@@ -8,6 +8,7 @@ import shutil
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from covermart.sources.schemas import SCHEMAS
@@ -91,6 +92,19 @@ def test_claim_upsert_idempotent_and_order_free(spark):
     assert [(r.claim_locator, r.version_id, r.claim_status) for r in a] == [("C1", 3, "review")]
 
 
+def test_interrupted_upsert_leaves_the_table(spark):
+    path = tempfile.mkdtemp(prefix="claims-", dir="/tmp") + "/t"
+    assert claim_state.read_claim_state(spark, path).count() == 0
+    claims = make_mart(spark, claim=[_claim("C1", [(1, "open", T0 + 1, T0, T0)])]).claim
+    before = claim_state.upsert_claim_state(claims, path).collect()
+    failing = claims.withColumn("discarded", F.raise_error(F.lit("stopped half-way")).cast("boolean"))
+    with pytest.raises(Exception, match="stopped half-way"):
+        claim_state.upsert_claim_state(failing, path)
+    assert claim_state.read_claim_state(spark, path).collect() == before
+    later = make_mart(spark, claim=[_claim("C1", [(2, "closed", T0 + 2, T0, T0)])]).claim
+    assert [r.claim_status for r in claim_state.upsert_claim_state(later, path).collect()] == ["closed"]
+
+
 def test_claim_stream_merges_each_batch(spark):
     base = tempfile.mkdtemp(prefix="claims-stream-", dir="/tmp")
     src, table, ckpt = f"{base}/in", f"{base}/table", f"{base}/ckpt"
@@ -106,6 +120,6 @@ def test_claim_stream_merges_each_batch(spark):
         shutil.copy(f"{staging}/out/{part}", f"{src}/{name}.parquet")
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(src)
         claim_state.upsert_claim_stream(stream, table, ckpt).awaitTermination()
-    got = {r.claim_locator: (r.version_id, r.claim_status) for r in spark.read.parquet(table).collect()}
+    got = {r.claim_locator: (r.version_id, r.claim_status) for r in claim_state.read_claim_state(spark, table).collect()}
     # C2's later file carries an older revision, which never overwrites the newer one.
     assert got == {"C1": (2, "closed"), "C2": (4, "open")}
