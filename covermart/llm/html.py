@@ -26,15 +26,19 @@ from covermart.llm.columns import join_groups, numbered, place
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 OUTSIDE = frozenset("aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
-#: Words of a class, id or role that mark what is no article.
+#: Words of a class, id or role that mark what is no article. An article may lie in
+#: an element so named, or in a form, but not within readers' comments.
 OUTSIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer "
     "form gdpr header masthead menu modal navbar navigation nav newsletter notice notices popup promo promoted related replies reply search share "
     "sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
+COMMENT_NAMES = frozenset("comment comments disqus replies reply".split())
 _NAME_WORDS = re.compile(r"[a-z]+")
 #: Pages a host needs for its nodes to be compared, and the importance below which a node is cut.
 MIN_PAGES = 10
 MIN_IMPORTANCE = 0.4
+# What becomes of an element's text.
+STAYS, UNTIL_ARTICLE, CUT = range(3)
 
 
 class _Page(HTMLParser):
@@ -43,7 +47,7 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, whether cut
+        self.open: list[tuple[str, str, bool]] = [("", "", STAYS)]  # tag, path, what becomes of its text
         self.blocks: list[tuple[str, str]] = []
         self.layout: dict[str, list[str]] = defaultdict(list)
         self.text: list[str] = []
@@ -66,8 +70,12 @@ class _Page(HTMLParser):
             self.open.pop()
         names = {w for key, value in attrs if value and key in ("class", "id", "role") for w in _NAME_WORDS.findall(value.lower())}
         _, path, cut = self.open[-1]
-        inside = tag in ("article", "main") or (tag == "header" and "/article" in path)
-        cut = not inside and (cut or tag in OUTSIDE or (tag == "header") or (tag not in ("html", "body") and bool(names & OUTSIDE_NAMES)))
+        if (tag in OUTSIDE and tag != "form") or (tag not in ("html", "body") and names & COMMENT_NAMES):
+            cut = CUT
+        elif tag in ("article", "main"):
+            cut = CUT if cut == CUT else STAYS
+        elif tag == "form" or (tag == "header" and "/article" not in path) or (tag not in ("html", "body", "header") and names & OUTSIDE_NAMES):
+            cut = max(cut, UNTIL_ARTICLE)
         kind = ".".join([tag, *sorted(names)][:4])
         self.layout[path].append(kind)
         self.open.append((tag, f"{path}/{kind}"[-300:], cut))
@@ -85,7 +93,7 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][2]:
+        if self.open[-1][2] == STAYS:
             self.at = self.open[-1][1]
             self.text.append(data)
 
@@ -104,30 +112,32 @@ def _host(url):
 
 
 def _nodes(pages: DataFrame) -> DataFrame:
-    """``host, path, part, value``: of each page the hash of what each path says
-    (part 0) and how it is laid out (part 1)."""
+    """``host, path, part, value, page``: of each page the hash of what each path
+    says (part 0) and how it is laid out (part 1), and the page's own hash."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows, part = [], batch.slice(at, 256)
                 for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
                     blocks, layout = page_blocks(html)
+                    page = xxhash.xxh64_intdigest(html) >> 1
                     texts = defaultdict(list)
                     for path, text in blocks:
                         texts[path].append(text)
-                    rows += [(host, path, 0, xxhash.xxh64_intdigest("\n".join(t)) >> 1) for path, t in texts.items()]
-                    rows += [(host, path, 1, xxhash.xxh64_intdigest(" ".join(layout[path])) >> 1) for path in {p.rpartition("/")[0] for p in texts}]
+                    rows += [(host, path, 0, xxhash.xxh64_intdigest("\n".join(t)) >> 1, page) for path, t in texts.items()]
+                    rows += [(host, path, 1, xxhash.xxh64_intdigest(" ".join(layout[path])) >> 1, page) for path in {p.rpartition("/")[0] for p in texts}]
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["host", "path", "part", "value"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["host", "path", "part", "value", "page"])
 
-    return pages.select("host", "html").mapInArrow(run, "host string, path string, part long, value long")
+    return pages.select("host", "html").mapInArrow(run, "host string, path string, part long, value long, page long")
 
 
 def style_trees(pages: DataFrame) -> DataFrame:
     """``host, path, importance`` of the nodes found on at least ``MIN_PAGES``
     pages: three parts the entropy of a node's text and one part that of its
-    parent's layout, each 0 if all pages agree and 1 if all differ."""
-    counts = _nodes(pages).groupBy("host", "path", "part", "value").agg(F.count(F.lit(1)).alias("n"))
+    parent's layout, each 0 if all pages agree and 1 if all differ. Copies of a
+    page count once, or an article would pass for a part of its site."""
+    counts = _nodes(pages).groupBy("host", "path", "part", "value").agg(F.count_distinct("page").alias("n"))
     total = F.sum("n")
     entropy = (F.log(total) - F.sum(F.col("n") * F.log("n")) / total) / F.log(F.greatest(total, F.lit(2)))
     nodes = counts.groupBy("host", "path", "part").agg(total.alias("pages"), entropy.alias("entropy"))

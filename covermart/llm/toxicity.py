@@ -4,8 +4,8 @@ A word is its own letters: hashed character n-grams, each with a vector.
 A passage is the mean of the vectors of all its n-grams, and a linear softmax
 over that mean says how toxic it is. Vectors and softmax are trained together,
 in numpy. A misspelt word shares most n-grams with the right one, so it need
-not occur in training. A document is as toxic as its worst passage, so one
-insult in a long text counts.
+not occur in training. A document is as toxic as its few worst passages: a few
+insults in a long text count, and a single odd word does not.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from covermart.llm.memo import Memo
 from covermart.llm.scoring import best_cut, first_by_hash, held_out, score_texts
 
 BUCKETS = 1 << 17
-WINDOW = 4  # words of a passage
+WINDOW = 2  # words of a passage; passages overlap
+WORST = 3 * WINDOW  # passages that decide: as many as three words apart from each other lie in
 
 
 def bare(word: str) -> str:
@@ -32,9 +33,9 @@ def bare(word: str) -> str:
 
 
 def ngrams(word: str) -> np.ndarray:
-    """Buckets of a bare word's 3- to 5-grams and of the word itself."""
+    """Buckets of a bare word's 4- to 6-grams and of the word itself."""
     raw = f"<{bare(word)}>".encode()[:200]
-    parts = [raw] + [raw[i:i + n] for n in (3, 4, 5) for i in range(len(raw) - n + 1)]
+    parts = [raw] + [raw[i:i + n] for n in (4, 5, 6) for i in range(len(raw) - n + 1)]
     return np.array([zlib.crc32(p) % BUCKETS for p in parts], np.int64)
 
 
@@ -59,7 +60,10 @@ class ToxicityModel:
         total = np.r_[0, np.cumsum(values)]
         starts = passages(len(values))
         bag = total[np.minimum(starts + WINDOW, len(values))] - total[starts]
-        return float((bag.real / bag.imag).max() + self.bias)
+        odds = bag.real / bag.imag
+        if len(odds) > WORST:
+            odds = np.partition(odds, len(odds) - WORST)[-WORST:]
+        return float(odds.mean() + self.bias)
 
     def memo(self) -> Memo:
         """Remembers of each word the sum over its n-grams and their number."""

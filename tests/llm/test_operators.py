@@ -171,6 +171,19 @@ def test_page_text(spark):
     assert texts[3] == "H3&line\nOne 3 two three\nFour 3" and texts[50] == texts[51] == "" and texts[52].startswith("cut")
 
 
+def test_copies_of_a_page_are_no_part_of_its_site(spark):
+    page = "<body><nav>menu</nav><article><h1>Title</h1><p>Text</p></article>"
+    rows = html.extract_text(frame(spark, [(i, page) for i in range(30)]), "doc_id", "score", "text").collect()
+    assert len(rows) == 30 and {r.text for r in rows} == {"Title\nText"}
+
+
+def test_articles_within_other_elements():
+    article = "<article class='post share'><header><h1>Head</h1></header><p>Text</p><aside><header>More</header></aside></article>"
+    comments = "<section id=comments><article class=comment><p>First!</p></article></section>"
+    page = f"<body class=has-sidebar><form id=all><div class='with-sidebar'>{article}</div>{comments}<p>Search</p></form>"
+    assert [text for _, text in html.page_blocks(page)[0]] == ["Head", "Text"]
+
+
 def test_classifiers_on_held_out_texts():
     random = np.random.default_rng(2)
     def prose():
