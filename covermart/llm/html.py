@@ -112,8 +112,8 @@ def _host(url):
 
 
 def _nodes(pages: DataFrame) -> DataFrame:
-    """``host, path, part, value, page``: of each page the hash of what each path
-    says (part 0) and how it is laid out (part 1), and the page's own hash."""
+    """``host, path, part, value, page``: for each path of a page the hash of what
+    it says (part 0) and of its parent's layout (part 1), and the page's own."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
@@ -124,8 +124,9 @@ def _nodes(pages: DataFrame) -> DataFrame:
                     texts = defaultdict(list)
                     for path, text in blocks:
                         texts[path].append(text)
-                    rows += [(host, path, 0, xxhash.xxh64_intdigest("\n".join(t)) >> 1, page) for path, t in texts.items()]
-                    rows += [(host, path, 1, xxhash.xxh64_intdigest(" ".join(layout[path])) >> 1, page) for path in {p.rpartition("/")[0] for p in texts}]
+                    for path, said in texts.items():
+                        values = "\n".join(said), " ".join(layout[path.rpartition("/")[0]])
+                        rows += [(host, path, n, xxhash.xxh64_intdigest(value) >> 1, page) for n, value in enumerate(values)]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["host", "path", "part", "value", "page"])
 
@@ -140,11 +141,10 @@ def style_trees(pages: DataFrame) -> DataFrame:
     counts = _nodes(pages).groupBy("host", "path", "part", "value").agg(F.count_distinct("page").alias("n"))
     total = F.sum("n")
     entropy = (F.log(total) - F.sum(F.col("n") * F.log("n")) / total) / F.log(F.greatest(total, F.lit(2)))
-    nodes = counts.groupBy("host", "path", "part").agg(total.alias("pages"), entropy.alias("entropy"))
-    texts = nodes.where(f"part = 0 and pages >= {MIN_PAGES}").withColumn("parent", F.regexp_replace("path", "/[^/]*$", ""))
-    layouts = nodes.where("part = 1").select("host", F.col("path").alias("parent"), F.col("entropy").alias("layout"))
-    return texts.join(layouts, ["host", "parent"], "left").select(
-        "host", "path", (0.75 * F.col("entropy") + 0.25 * F.coalesce("layout", F.lit(0.0))).alias("importance"))
+    parts = counts.groupBy("host", "path", "part").agg(total.alias("pages"), entropy.alias("entropy"))
+    weight = F.when(F.col("part") == 0, 0.75).otherwise(0.25)
+    nodes = parts.groupBy("host", "path").agg(F.sum(weight * F.col("entropy")).alias("importance"), F.max("pages").alias("pages"))
+    return nodes.where(F.col("pages") >= MIN_PAGES).drop("pages")
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
