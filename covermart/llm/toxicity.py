@@ -32,11 +32,11 @@ def bare(word: str) -> str:
     return word.lower().strip(".,;:!?#$%&*|()\"")
 
 
-def ngrams(word: str) -> np.ndarray:
+def ngrams(word: str) -> list[int]:
     """Buckets of a bare word's 4- to 6-grams and of the word itself."""
     raw = f"<{bare(word)}>".encode()[:200]
     parts = [raw] + [raw[i:i + n] for n in (4, 5, 6) for i in range(len(raw) - n + 1)]
-    return np.array([zlib.crc32(p) % BUCKETS for p in parts], np.int64)
+    return [zlib.crc32(p) % BUCKETS for p in parts]
 
 
 def passages(n_words: int) -> np.ndarray:
@@ -67,9 +67,11 @@ class ToxicityModel:
 
     def memo(self) -> Memo:
         """Remembers of each word the sum over its n-grams and their number."""
+        odds = self.odds.tolist()
+
         def word(w: str) -> complex:
             ids = ngrams(w)
-            return complex(self.odds[ids].sum(), len(ids))
+            return complex(sum(map(odds.__getitem__, ids)), len(ids))
 
         return Memo(word)
 
@@ -118,7 +120,7 @@ def fit_texts(texts: list[str], label: np.ndarray, seed: int = 0) -> ToxicityMod
     """
     random = np.random.default_rng(seed)
     words = [t.split() for t in texts]
-    bags_of = Memo(ngrams, 200_000)
+    bags_of = Memo(lambda word: np.array(ngrams(word), np.int64), 200_000)
     toxic, clean = Counter(), Counter()
     for w, y in zip(words, label):
         (toxic if y else clean).update(set(map(bare, w)))
