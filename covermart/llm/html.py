@@ -111,19 +111,29 @@ def _host(url):
     return F.coalesce(F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/@?#]*@)?([^/:?#]+)", 1)), F.lit(""))
 
 
+def _main_part(texts: dict[str, list[str]]) -> str:
+    """What copies of a page share, though their menus and adverts differ: the
+    long blocks of the node that says most. One block alone might be a notice
+    that the whole site repeats."""
+    said = max(texts.values(), key=lambda said: sum(map(len, said)))
+    longest = max(map(len, said))
+    return "\n".join(text for text in said if 2 * len(text) >= longest)
+
+
 def _nodes(pages: DataFrame) -> DataFrame:
     """``host, path, part, value, page``: for each path of a page the hash of what
-    it says (part 0) and of its parent's layout (part 1), and the page's own."""
+    it says (part 0) and of its parent's layout (part 1), and that of the page's
+    main part."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows, part = [], batch.slice(at, 256)
                 for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
                     blocks, layout = page_blocks(html)
-                    page = xxhash.xxh64_intdigest(html) >> 1
                     texts = defaultdict(list)
                     for path, text in blocks:
                         texts[path].append(text)
+                    page = xxhash.xxh64_intdigest(_main_part(texts)) >> 1 if texts else 0
                     for path, said in texts.items():
                         values = "\n".join(said), " ".join(layout[path.rpartition("/")[0]])
                         rows += [(host, path, n, xxhash.xxh64_intdigest(value) >> 1, page) for n, value in enumerate(values)]
@@ -137,8 +147,10 @@ def style_trees(pages: DataFrame) -> DataFrame:
     """``host, path, importance`` of the nodes found on at least ``MIN_PAGES``
     pages: three parts the entropy of a node's text and one part that of its
     parent's layout, each 0 if all pages agree and 1 if all differ. Copies of a
-    page count once, or an article would pass for a part of its site."""
-    counts = _nodes(pages).groupBy("host", "path", "part", "value").agg(F.count_distinct("page").alias("n"))
+    page count as one page, or an article would pass for a part of its site;
+    where they differ, one of them stands for all."""
+    once = _nodes(pages).groupBy("host", "path", "part", "page").agg(F.min("value").alias("value"))
+    counts = once.groupBy("host", "path", "part", "value").agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n")
     entropy = (F.log(total) - F.sum(F.col("n") * F.log("n")) / total) / F.log(F.greatest(total, F.lit(2)))
     parts = counts.groupBy("host", "path", "part").agg(total.alias("pages"), entropy.alias("entropy"))

@@ -177,6 +177,18 @@ def test_copies_of_a_page_are_no_part_of_its_site(spark):
     assert len(rows) == 30 and {r.text for r in rows} == {"Title\nText"}
 
 
+def test_copies_with_other_menus_and_adverts(spark):
+    def page(i, title, text):
+        return (f"<body><div class=top>Section {i}</div><article><h1>{title}</h1><p>{text}</p><p>Page {i}</p></article><div class=offer>Buy {i} now</div>"
+                "<div class=legal>All rights reserved by the owner of this site</div>")
+    copies = [(i, page(i, "Title", "This article has many copies on its host")) for i in range(60)]
+    others = [(i, page(i, f"Title {i}", f"Article {i} is the only one of its kind")) for i in range(60, 80)]
+    texts = {r.page_id: r.text for r in html.extract_text(frame(spark, copies + others), "doc_id", "score", "text").collect()}
+    assert all("Title\nThis article has many copies on its host" in texts[i] for i in range(60))
+    assert all(f"Title {i}\nArticle {i} is the only one of its kind" in texts[i] for i in range(60, 80))
+    assert not any("rights" in text for text in texts.values())
+
+
 def test_articles_within_other_elements():
     article = "<article class='post share'><header><h1>Head</h1></header><p>Text</p><aside><header>More</header></aside></article>"
     comments = "<section id=comments><article class=comment><p>First!</p></article></section>"
