@@ -11,7 +11,7 @@ hosts with too few pages to compare.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
@@ -34,6 +34,19 @@ OUTSIDE_NAMES = frozenset(
     "sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
 COMMENT_NAMES = frozenset("comment comments disqus replies reply".split())
 _NAME_WORDS = re.compile(r"[a-z]+")
+# End tags that HTML lets authors leave out: for each start tag, the open elements it ends.
+_CELLS = ("td", "th", "caption", "colgroup")
+_SECTIONS = ("tbody", "thead", "tfoot")
+ENDS = {tag: ("p",) for tag in (
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr main "
+    "menu nav ol p pre search section summary table ul").split()}
+ENDS |= {"li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "td": _CELLS, "th": _CELLS, "tr": ("tr", *_CELLS)}
+ENDS |= {tag: (*_SECTIONS, "tr", *_CELLS) for tag in _SECTIONS}
+ENDED = frozenset(tag for tags in ENDS.values() for tag in tags)
+# Start tags never end what lies outside of these elements; within most others, they do not end list items outside.
+SEALED = frozenset("body button canvas html iframe math noscript object select svg table template textarea".split())
+ITEMS = frozenset(["li", "dt", "dd"])
+HEAD = frozenset("base link meta noscript script style template title".split())
 #: Pages a host needs for its nodes to be compared, and the importance below which a node is cut.
 MIN_PAGES = 10
 MIN_IMPORTANCE = 0.4
@@ -47,7 +60,9 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = [("", "", STAYS)]  # tag, path, what becomes of its text
+        # Tag, path, what becomes of its text, and by tag where the open elements are that a start tag may end.
+        self.open: list[tuple[str, str, int, dict[str, int]]] = [("", "", STAYS, {})]
+        self.count: Counter[str] = Counter()  # open elements by tag
         self.blocks: list[tuple[str, str]] = []
         self.layout: dict[str, list[str]] = defaultdict(list)
         self.text: list[str] = []
@@ -59,17 +74,43 @@ class _Page(HTMLParser):
             self.blocks.append((self.at, text))
         self.text = []
 
+    def _close(self, at: int) -> None:
+        """Close the open element at a place, and all within it."""
+        for tag, *_ in self.open[at:]:
+            self.count[tag] -= 1
+        del self.open[at:]
+
+    def _close_last(self, tag: str) -> None:
+        if self.count[tag]:
+            at = len(self.open) - 1
+            while self.open[at][0] != tag:
+                at -= 1
+            self._close(at)
+
+    def _end_optional(self, tag: str) -> None:
+        """Close the elements that a start tag ends."""
+        ends = self.open[-1][3]
+        if ends and tag in ENDS:
+            at = [ends[t] for t in ENDS[tag] if t in ends]
+            if at:
+                self._close(min(at))
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in INLINE:
             return
-        if tag == "br" or tag in VOID:
+        if tag == "hr":
+            self._end_optional(tag)
+        if tag in VOID:
             self.text.append(" ")
             return
         self._end_block()
-        if tag in ("p", "li") and self.open[-1][0] == tag:
-            self.open.pop()
+        if tag == "body" or (self.open[-1][0] == "head" and tag not in HEAD):
+            self._close_last("head")
+        if (tag in ("html", "body") and self.count[tag]) or (tag == "head" and self.open[-1][0] not in ("", "html")):
+            return  # a document has one of each
+        self._end_optional(tag)
         names = {w for key, value in attrs if value and key in ("class", "id", "role") for w in _NAME_WORDS.findall(value.lower())}
-        _, path, cut = self.open[-1]
+        _, path, cut, ends = self.open[-1]
         if (tag in OUTSIDE and tag != "form") or (tag not in ("html", "body") and names & COMMENT_NAMES):
             cut = CUT
         elif tag in ("article", "main"):
@@ -78,7 +119,14 @@ class _Page(HTMLParser):
             cut = max(cut, UNTIL_ARTICLE)
         kind = ".".join([tag, *sorted(names)][:4])
         self.layout[path].append(kind)
-        self.open.append((tag, f"{path}/{kind}"[-300:], cut))
+        if tag in SEALED:
+            ends = {}
+        elif tag not in ("address", "div", "p") and not ITEMS.isdisjoint(ends):
+            ends = {t: at for t, at in ends.items() if t not in ITEMS}
+        if tag in ENDED:
+            ends = {**ends, tag: len(self.open)}
+        self.count[tag] += 1
+        self.open.append((tag, f"{path}/{kind}"[-300:], cut, ends))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.text.append(" ")
@@ -87,12 +135,11 @@ class _Page(HTMLParser):
         if tag in INLINE or tag in VOID:
             return
         self._end_block()
-        for i in range(len(self.open) - 1, max(0, len(self.open) - 200), -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                return
+        self._close_last(tag)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and not data.isspace():
+            self._close_last("head")
         if self.open[-1][2] == STAYS:
             self.at = self.open[-1][1]
             self.text.append(data)

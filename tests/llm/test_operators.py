@@ -189,6 +189,29 @@ def test_copies_with_other_menus_and_adverts(spark):
     assert not any("rights" in text for text in texts.values())
 
 
+@pytest.mark.parametrize("before", [
+    "<aside><dl>" + "<dt>Word<dd>Meaning" * 500 + "</dl></aside>",
+    "<nav><table>" + "<tr><td>One<td>Two" * 500 + "</table></nav>",
+    "<aside>" + "<div>" * 500 + "</aside>",
+    "<dl><dt>Word<dd class=advert>Buy</dl>",
+    "<p class=notice>Notice",
+])
+def test_cut_elements_end_where_html_says(before):
+    assert [text for _, text in html.page_blocks(f"<body>{before}<article><p>Text</article>")[0] if text == "Text"] == ["Text"]
+
+
+def test_end_tags_left_out():
+    def said(page):
+        return [text for _, text in html.page_blocks(page)[0]]
+    assert said("<html><head><title>T</title><body><p>Text") == said("<head><title>T</title><p>Text") == said("<head><title>T</title>Text") == ["Text"]
+    assert said("<dl><dt class=advert>Buy<dd>Text<dt>More</dl>") == ["Text", "More"]
+    assert said("<table><tr class=advert><td>Buy<tr><td class=menu>Home<td>Text<table><tr><td>In</table>On</table>") == ["Text", "In", "On"]
+    assert said("<ul><li class=share>Share<ul><li>it</ul>now<li>Text</ul>") == ["Text"]
+    assert said("<p>One<noscript><div>Two</div>Three</noscript>Four") == ["One", "Four"]
+    page = "<dl><dt>" + "<div>" * 50_000 + "<dl>" + "<dt>a</dt></b></aside>" * 50_000  # takes minutes if each tag is looked for
+    assert len(said(page)) == 50_000
+
+
 def test_articles_within_other_elements():
     article = "<article class='post share'><header><h1>Head</h1></header><p>Text</p><aside><header>More</header></aside></article>"
     comments = "<section id=comments><article class=comment><p>First!</p></article></section>"
