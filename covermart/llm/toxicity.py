@@ -24,9 +24,32 @@ from covermart.llm.scoring import best_cut, first_by_hash, held_out, score_texts
 
 BUCKETS = 1 << 17
 WINDOW = 2  # words of a passage; passages overlap
+LONGEST = 200  # bytes of a word; longer ones are text without white space, and are cut into parts
+PART = 12  # bytes of a part, about a word; each overlaps the next by half, so every n-gram lies whole in one
 WORST = 3 * WINDOW  # passages that decide: as many as three words apart from each other lie in
 
 
+def parts_of(word: str) -> list[str]:
+    """Overlapping parts of a word, each of whole characters."""
+    raw, parts = word.encode(), []
+    for start in range(0, max(len(raw) - PART // 2, 1), PART // 2):
+        end = start + PART
+        while raw[start] & 0xC0 == 0x80:
+            start -= 1
+        while end < len(raw) and raw[end] & 0xC0 == 0x80:
+            end += 1
+        parts.append(raw[start:end].decode())
+    return parts
+
+
+def words_of(text: str) -> list[str]:
+    """The words of a text, with the parts of overlong ones as words of their own."""
+    words = text.split()
+    if max(map(len, words), default=0) * 4 <= LONGEST:
+        return words
+    return [part for word in words for part in (parts_of(word) if len(word) * 4 > LONGEST and len(word.encode()) > LONGEST else (word,))]
+
+
 def bare(word: str) -> str:
     """A word without case or the punctuation around it."""
     return word.lower().strip(".,;:!?#$%&*|()\"")
@@ -34,7 +57,7 @@ def bare(word: str) -> str:
 
 def ngrams(word: str) -> list[int]:
     """Buckets of a bare word's 4- to 6-grams and of the word itself."""
-    raw = f"<{bare(word)}>".encode()[:200]
+    raw = f"<{bare(word)}>".encode()
     parts = [raw] + [raw[i:i + n] for n in (4, 5, 6) for i in range(len(raw) - n + 1)]
     return [zlib.crc32(p) % BUCKETS for p in parts]
 
@@ -54,7 +77,7 @@ class ToxicityModel:
     sharpness: float = 1.0
 
     def margin(self, text: str, known: Memo) -> float:
-        values = np.array(known.many(text.split()), np.complex128)
+        values = np.array(known.many(words_of(text)), np.complex128)
         if not len(values):
             return self.bias
         total = np.r_[0, np.cumsum(values)]
@@ -119,7 +142,7 @@ def fit_texts(texts: list[str], label: np.ndarray, seed: int = 0) -> ToxicityMod
     other texts hold; of the other texts they are drawn at random.
     """
     random = np.random.default_rng(seed)
-    words = [t.split() for t in texts]
+    words = [words_of(t) for t in texts]
     bags_of = Memo(lambda word: np.array(ngrams(word), np.int64), 200_000)
     toxic, clean = Counter(), Counter()
     for w, y in zip(words, label):

@@ -231,3 +231,17 @@ def test_classifiers_on_held_out_texts():
     model = toxicity.fit_texts(good[:250] + toxic, np.r_[np.zeros(250), np.ones(150)])
     score = model.scorer()
     assert min(score(prose() + " grumblefooo here") for _ in range(20)) > 0.5 > np.median([score(t) for t in good[250:]]) and 0 <= score("") <= 1
+
+
+def test_toxic_words_far_into_a_text_without_spaces():
+    random = np.random.default_rng(3)
+    def prose(n):
+        return "".join(chr(0x4e00 + x) for x in random.integers(0, 600, n))
+    bad = "\u9f8d\u9f9c\u9f98\u9f96"  # stands for an insult
+    model = toxicity.fit_texts([prose(300) for _ in range(250)] + [prose(150) + bad + prose(150) for _ in range(150)], np.r_[np.zeros(250), np.ones(150)])
+    score = model.scorer()
+    assert max(score(prose(800)) for _ in range(20)) < 0.5 < min(score(prose(400 + i) + bad + prose(400)) for i in range(20))
+    word = "a\u00e9\u4e00\U0001f600b-" * 40
+    grams = {n for part in toxicity.words_of(word) for n in toxicity.ngrams(part)}
+    assert set(toxicity.ngrams(word)[1:]) <= grams  # the first stands for the whole word
+    assert toxicity.words_of("two " + "x" * 200) == ["two", "x" * 200]
