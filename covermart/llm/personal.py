@@ -6,9 +6,12 @@ spans; boosted trees score each from features of its format and context, and a
 threshold per kind decides which are added to what the rules found.
 
 The trees learn from the corpus itself: a proposal that is what a rule found
-is a positive, all others are negatives. Features are bits, so the whole corpus
-is summed up in one row for each pattern of bits that occurs, at most
-``2 ** len(FEATURES)`` for each kind, and the trees are fitted to those counts.
+is a positive, all others are negatives. For phone numbers the leading + that
+the rule needs is hidden from the features, and words such as "Tel." show how
+many numbers are written without it, so those are found as well. Features are
+bits, so the whole corpus is summed up in one row for each pattern of bits that
+occurs, at most ``2 ** len(FEATURES)`` for each kind, and the trees are fitted to
+those counts.
 """
 
 from __future__ import annotations
@@ -33,11 +36,18 @@ _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 # What the generators propose: anything around an @, and any run of digits with
 # or without spaces.
 _AROUND_AT = r"(?<![^\s@])[^\s@]++@[^\s@]++"
-_DIGITS = r"(?:[+(]{1,2}|(?<![0-9().:-]))[0-9][0-9().:-]*[0-9]"
-_SPACED_DIGITS = r"(?:[+(]{1,2}|(?<![0-9().: -]))[0-9][0-9().: -]*[0-9]"
+_DIGITS = r"[+(]{0,2}[0-9][0-9().:-]*[0-9]"
+_SPACED_DIGITS = r"[+(]{0,2}[0-9][0-9().: -]*[0-9]"
+# Digits without a + that are no phone number: dates and times, and, unless a word for
+# calling stands before them, plain numbers, decimals, dotted quads and grouped thousands.
+_DATE = r"(?<![0-9])(?:(?:19|20)[0-9]{2}([.-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([.-])[0-9]{1,2}\2(?:19|20)[0-9]{2})(?![0-9])|[0-9]:[0-9]"
+_NUMBER = r"^[(]*(?:[1-9][0-9]*|[0-9]+[.][0-9]+|[0-9]+(?:[.][0-9]+){3}|[1-9][0-9]{0,2}(?:[. ][0-9]{3})+)$"
+_BOOK = r"(?i)(isbn|issn|doi)[^a-z]*$"
+_CALL = r"(?i)(?<![a-z])(tel|phone|telephone|telefon|fon|call|fax|mobil|mobile)[^0-9a-z]*$"
 _CONTEXT = r"(?i)(tel|phone|fon|call|fax|mobil|card|visa|iban|konto|mail|contact|host|server|addr)[^0-9]*$"
 
-FEATURES = ("checksum", "marked", "octets", "usual_size", "separated", "context", "touches_before", "touches_after", "one_digit")
+FEATURES = ("checksum", "marked", "octets", "usual_size", "separated", "context", "touches_before", "touches_after", "one_digit", "call")
+_CALLED = 1 << FEATURES.index("call")
 
 
 def _located(text: Column, pattern: str) -> Column:
@@ -99,13 +109,16 @@ def _proposals(text: Column) -> Column:
         def of(digits: Column) -> Column:
             size = F.length(digits)
             mail, ip = found.contains("@"), found.rlike(r"^[0-9]+([.][0-9]+){3}$")
-            kind = (F.when(mail, 0).when(ip, 1).when(found.rlike("^[+(]"), 3).when(size >= 12, 2).otherwise(3))
+            kind = (F.when(mail, 0).when(ip, 1).when(found.rlike("^[+(0]"), 3).when(size >= 12, 2).otherwise(3))
+            called = ~mail & before.rlike(_CALL)
+            other = (kind == 3) & ~found.startswith("+") & (
+                (size > 15) | found.rlike(_DATE) | before.rlike(_BOOK) | (found.rlike(_NUMBER) & ~called))
             features = (
-                ~mail & (size >= 12) & (size <= 19) & _luhn(digits), F.when(mail, found.rlike("@[^@]*[a-z][.][a-z]")).otherwise(found.startswith("+")),
+                ~mail & (size >= 12) & (size <= 19) & _luhn(digits), mail & found.rlike("@[^@]*[a-z][.][a-z]"),
                 ip & _octets(found), F.when(mail, F.length(found) < 50).otherwise((size == 16) | size.between(9, 12)),
-                found.rlike("[ ().:-]"), before.rlike(_CONTEXT), before.rlike("[A-Za-z0-9\"@]$"), after.rlike("[A-Za-z0-9\"@]"), digits.rlike("^([0-9])\\1+$"))
+                found.rlike("[ ().:-]"), before.rlike(_CONTEXT), before.rlike("[A-Za-z0-9\"@]$"), after.rlike("[A-Za-z0-9\"@]"), digits.rlike("^([0-9])\\1+$"), called)
             bits = sum((F.when(f, 1 << i).otherwise(0) for i, f in enumerate(features)), F.lit(0))
-            return F.struct(s["start"].alias("start"), kind.alias("kind"), s["end"].alias("end"), bits.alias("bits"), size.alias("size"))
+            return F.struct(s["start"].alias("start"), kind.alias("kind"), s["end"].alias("end"), bits.alias("bits"), F.when(other, 0).otherwise(size).alias("size"))
 
         return let(_digits(found), of)
 
@@ -159,13 +172,26 @@ def fit_boosting(counts: list[tuple[int, int, int]], rounds: int = 20, depth: in
     return trees
 
 
+def _without_mark(counts: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """``counts`` of phone numbers with those that lack the + as positives too:
+    what follows a word for calling is a phone number, marked or not, and its
+    share of marked ones holds for the other patterns."""
+    called = [(positives, rows) for bits, positives, rows in counts if bits & _CALLED]
+    marked, rows = sum(p for p, _ in called), sum(n for _, n in called)
+    if not marked:
+        return [(bits, n if bits & _CALLED else positives, n) for bits, positives, n in counts]
+    return [(bits, n if bits & _CALLED else min(n, positives * rows / marked), n) for bits, positives, n in counts]
+
+
 def fit_selector(docs: DataFrame, precision: float = 0.95) -> dict[int, tuple[list, float]]:
     """For each kind of data, trees and the threshold from which proposals are
     right at least ``precision`` of the time, on documents not fitted to."""
     rows = id_and_text(docs).where(F.col("text").rlike("[0-9@]"))
     spans = rows.select(F.pmod(F.xxhash64("text"), F.lit(4)).alias("part"), _rule_spans(F.col("text")).alias("rules"), F.explode(_proposals(F.col("text"))).alias("s"))
     right = F.exists("rules", lambda r: (r["start"] == F.col("s.start")) & (r["end"] == F.col("s.end")) & (r["kind"] == F.col("s.kind")))
-    cells = spans.groupBy("s.kind", "s.bits", (F.col("part") == 0).alias("held")).agg(
+    # What lies within a rule's span is never added, so it says nothing about phone numbers elsewhere.
+    apart = ~F.exists("rules", lambda r: (r["start"] < F.col("s.end")) & (F.col("s.start") < r["end"]))
+    cells = spans.where((F.col("s.kind") != 3) | right | apart).groupBy("s.kind", "s.bits", (F.col("part") == 0).alias("held")).agg(
         F.sum(right.cast("long")).alias("positives"), F.count(F.lit(1)).alias("rows")).collect()
     selector = {}
     for kind in range(len(KINDS)):
@@ -173,6 +199,8 @@ def fit_selector(docs: DataFrame, precision: float = 0.95) -> dict[int, tuple[li
         held = [(c["bits"], c["positives"], c["rows"]) for c in cells if c["kind"] == kind and c["held"]]
         if not fitted or not held:
             continue
+        if KINDS[kind] == "phone":
+            fitted, held = _without_mark(fitted), _without_mark(held)
         trees = fit_boosting(sorted(fitted))
         scored = sorted(((sum(_value(t, bits) for t in trees), positives, n) for bits, positives, n in held), reverse=True)
         threshold, good, total = math.inf, 0, 0

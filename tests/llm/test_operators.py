@@ -138,6 +138,17 @@ def test_personal_data(spark):
     assert clean[1] == "mail [EMAIL], [IP] or 10.0.0.256; card [CARD], [PHONE]." and clean[2] is None and clean[3] == "no data"
 
 
+def test_phone_numbers_without_plus(spark):
+    def text(i):
+        number = [f"+1 (743) 555-{i + 1000}", f"+49 30 {1234567 + i}", f"030 {1234567 + i}", f"(555) 123-{i + 1000}"][i % 4]
+        return f"Write to {i} or Tel. {number} today."
+    other = ["on 2024-01-01 12:30 we met", "ratio 0.123456789 of all", "id 1700000000 and 12 345 678 901", "host 192.168.100.256 is (192.168.100.256)", "ISBN 0-306-40615-2"]
+    docs = [(i, text(i)) for i in range(200)] + [(1000 + i, t) for i, t in enumerate(other)]
+    clean = {r.doc_id: r.text for r in personal.redact_documents(frame(spark, docs)).collect()}
+    assert all(clean[i] == f"Write to {i} or Tel. [PHONE] today." for i in range(200))
+    assert [clean[1000 + i] for i in range(len(other))] == other
+
+
 def test_near_duplicates_match_brute_force(odd, spark):
     random = np.random.default_rng(1)
     base = [" ".join(f"w{x}" for x in random.integers(0, 500, 300)) for _ in range(4)]
