@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermart.llm import bpe, exact, fingerprint, html, lines, packing, personal, quality, simhash, toxicity
+from covermart.llm import bpe, exact, fingerprint, html, language, lines, packing, personal, quality, simhash, toxicity, whitening
 from covermart.llm.scoring import held_out
 from covermart.session import checkpoint_dir
 
@@ -93,3 +93,17 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Byte-level BPE ids of each document and the text they decode to, as digests."""
     return bpe.digest_documents(table(spark, root, "documents"), vocabulary("byte_bpe_50k.json"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, by profiles of the documents whose language is learnt from."""
+    docs = table(spark, root, "documents")
+    part = held_out(F.col("doc_id"), 5, 0)
+    found = language.identify(docs, language.fit_profiles(docs.where(~part)))
+    return found.select("doc_id", part.alias("held_out"), "lang_pred", "score")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The four leading whitened components of each embedding."""
+    vectors = table(spark, root, "embeddings")
+    return whitening.whiten(vectors, whitening.fit_whitening(vectors, components=4, scale=256))
