@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermart.llm import bpe, exact, fingerprint, html, language, lines, packing, personal, quality, simhash, toxicity, whitening
@@ -58,11 +58,15 @@ def shared_lines_removed(spark: SparkSession, root: str) -> DataFrame:
     return lines.dedup_lines(table(spark, root, "documents"), digest=True)
 
 
+def _of_kind(spans: str, kind: int) -> Column:
+    """How many spans are of one kind."""
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
+
+
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in each document: counts and spans."""
     found = personal.find_personal_data(table(spark, root, "documents"))
-    counts = {f"n_{kind}": F.size(F.filter("rules", lambda s, i=i: s["kind"] == i)).cast("long") for i, kind in enumerate(personal.KINDS)}
-    return found.select("doc_id", *(c.alias(n) for n, c in counts.items()),
+    return found.select("doc_id", *(_of_kind("rules", i).alias(f"n_{kind}") for i, kind in enumerate(personal.KINDS)),
                         F.sha2(personal.span_list(F.col("rules")), 256).alias("base_sha256"), personal.span_list(F.col("spans")).alias("spans"))
 
 
