@@ -24,6 +24,9 @@ H1_END = 1656658800000
 # 2023-01-01 at -07:00: end of calendar year 2022, for yearly ratios.
 YEAR_END = 1672556400000
 
+# Payments up to the end of this year go into estimates of final claim cost.
+VALUATION_YEAR = 2024
+
 # Default window of the report pack: 2022-08-01 04:00 UTC to 2029-01-31 23:33:20 UTC.
 PACK_START = 1659326400000
 PACK_END = 1864596800000

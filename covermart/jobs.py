@@ -122,6 +122,14 @@ def policy_status_by_month(spark: SparkSession, root: str) -> DataFrame:
     return policies.policy_status_by_month(_mart(spark, root))
 
 
+def policy_movement_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return policies.policy_movement_by_month(_mart(spark, root))
+
+
+def holder_retention_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    return policies.holder_retention_by_cohort(_mart(spark, root))
+
+
 def holder_portfolio(spark: SparkSession, root: str) -> DataFrame:
     return policies.holder_portfolio(_mart(spark, root))
 
@@ -285,7 +293,19 @@ def loss_ratio_by_product(spark: SparkSession, root: str) -> DataFrame:
     return claims.loss_ratio_by_product(_mart(spark, root))
 
 
+def claim_cover_check(spark: SparkSession, root: str) -> DataFrame:
+    return claims.claim_cover_check(_mart(spark, root))
+
+
+def ultimate_loss_by_accident_year(spark: SparkSession, root: str) -> DataFrame:
+    return claims.ultimate_loss_by_accident_year(_mart(spark, root))
+
+
 # ---- custom fields --------------------------------------------------------
+def custom_field_changes(spark: SparkSession, root: str) -> DataFrame:
+    return fields.custom_field_changes(_mart(spark, root))
+
+
 def fields_json_by_version(spark: SparkSession, root: str) -> DataFrame:
     return fields.fields_json_by_version(_mart(spark, root))
 

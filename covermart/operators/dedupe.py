@@ -2,8 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
+
+
+def unused_name(columns: Iterable[str], stem: str) -> str:
+    """``stem``, or ``stem_2`` and so on, whichever none of ``columns`` has."""
+    taken = {c.lower() for c in columns}
+    name, n = stem, 1
+    while name.lower() in taken:
+        n += 1
+        name = f"{stem}_{n}"
+    return name
+
+
+def row_digest(schema: StructType) -> Column:
+    """A 64-bit hash of a whole row that tells NULLs apart by their column.
+
+    For comparing a row with one other of the same key; it does not stand for a
+    row among all others.
+    """
+    parts: list[Column] = []
+    for field in schema:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            value = F.to_json(value, {"ignoreNullFields": "false"})
+        parts += [value.isNull(), value]
+    return F.xxhash64(*parts)
 
 
 def split_conflicts(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:

@@ -34,15 +34,32 @@ def _first_of(month_number: Column) -> Column:
     return F.make_date((month_number / 12).cast("int"), F.pmod(month_number, F.lit(12)) + 1, F.lit(1))
 
 
+def month_label(month_number: Column) -> Column:
+    """``yyyy-MM`` of a number of months since year 0."""
+    return F.substring(_first_of(month_number).cast("string"), 1, 7)
+
+
+def months_touched(start: str, end: str, offset: str = REPORT_OFFSET) -> Column:
+    """The local months that ``[start, end)`` overlaps, as an array of numbers of
+    months since year 0; empty if ``end <= start`` or either is NULL."""
+    s, e = F.col(start), F.col(end)
+    return F.when(e > s, F.sequence(_month_number(s, offset), _month_number(e - F.lit(1), offset))).otherwise(F.array().cast(_EMPTY))
+
+
+def first_instant(ms: Column, first_month: str, offset: str = REPORT_OFFSET) -> Column:
+    """Number of the first month start at or after ``ms``, counted from the start
+    of ``first_month``, which is 0; earlier ones are negative."""
+    year, month = map(int, first_month.split("-"))
+    number = _month_number(ms, offset)
+    at_start = month_start_ms(_first_of(number), offset) == ms
+    return F.when(at_start, number).otherwise(number + 1) - F.lit(year * 12 + month - 1)
+
+
 def explode_months_touched(df: DataFrame, start: str, end: str, offset: str = REPORT_OFFSET) -> DataFrame:
     """One row per local month that ``[start, end)`` overlaps, with ``month``
     (``yyyy-MM``), ``month_start`` and ``month_end`` instants. Rows with
     ``end <= start`` produce none."""
-    s, e = F.col(start), F.col(end)
-    lo = _month_number(s, offset)
-    hi = _month_number(e - F.lit(1), offset)
-    seq = F.when(e > s, F.sequence(lo, hi)).otherwise(F.array().cast(_EMPTY))
-    out = df.select("*", F.explode(seq).alias("_mn"))
+    out = df.select("*", F.explode(months_touched(start, end, offset)).alias("_mn"))
     first = _first_of(F.col("_mn"))
     return (out.withColumn("month", F.substring(first.cast("string"), 1, 7))
             .withColumn("month_start", month_start_ms(first, offset))
@@ -120,3 +137,20 @@ def overlapping_pairs(df: DataFrame, key: str, id_col: str, start: str, end: str
         F.least("_id", "_id_b").alias("id_a"),
         F.greatest("_id", "_id_b").alias("id_b"),
         (F.least("_e", "_e_b") - F.greatest("_s", "_s_b")).alias("overlap_ms"))
+
+
+def covering_period(points: DataFrame, point_id: str, key: str, at: str, periods: DataFrame,
+                    start: str, end: str, order: list[str], payload: list[str]) -> DataFrame:
+    """For each point, the period of the same ``key`` that holds its own instant.
+
+    A period holds an instant if ``start <= at < end``. Of several, the one with the
+    greatest ``order`` columns counts. Returns ``point_id`` and, of that period,
+    ``order`` and ``payload``; points in no period have no row. Each task reduces a
+    point's periods to one before they are shuffled by ``point_id``.
+    """
+    wanted = list(dict.fromkeys([*order, *payload]))
+    held = periods.select(F.col(key).alias("_key"), F.col(start).alias("_start"), F.col(end).alias("_end"),
+                          F.struct(*wanted).alias("_period"))
+    inside = (F.col(key) == F.col("_key")) & (F.col("_start") <= F.col(at)) & (F.col(at) < F.col("_end"))
+    return (points.select(point_id, key, at).join(held, inside)
+            .groupBy(point_id).agg(F.max("_period").alias("_period")).select(point_id, "_period.*"))

@@ -15,6 +15,7 @@ from pyspark.sql.types import DecimalType
 from covermart import defaults as D
 from covermart.functions.money import from_share, share
 from covermart.functions.temporal import floor_div, in_window, local_year, overlap_ms
+from covermart.operators.intervals import covering_period
 from covermart.operators.latest import latest_element
 from covermart.operators.lookup import match_reversals
 from covermart.sources.mart import Mart
@@ -242,3 +243,75 @@ def claim_severity_by_peril(m: Mart, offset: str = D.REPORT_OFFSET) -> DataFrame
             .agg(F.count_distinct("claim_locator").alias("claim_count"),
                  F.sum("_paid").cast(SUM).alias("net_paid"))
             .withColumn("severity", F.col("net_paid").cast("double") / F.col("claim_count")))
+
+
+def claim_cover_check(m: Mart) -> DataFrame:
+    """Whether each sub-claim's peril was covered when the incident happened.
+
+    The incident is that of the claim's highest-id revision. It is covered by an
+    issued, current version of the peril in force then; of several, by the one that
+    starts last (then the greatest locator). A cancellation by then is shown apart:
+    it does not change ``covered``. Both flags are NULL if no incident is on record.
+    """
+    incidents = m.claim.select(F.col("locator").alias("claim_locator"),
+                               latest_element(F.col("versions"), ["id"])["incident_timestamp"].alias("incident_timestamp"))
+    cancelled = m.policy.select(F.col("locator").alias("policy_locator"), "cancellation_timestamp")
+    subs = (m.sub_claim.select(F.col("locator").alias("sub_claim_locator"), "claim_locator", "policy_locator", "peril_locator")
+            .join(incidents, "claim_locator", "left"))
+    versions = (m.peril_characteristics.filter(F.col("issued_timestamp").isNotNull() & F.col("replaced_timestamp").isNull())
+                .select("peril_locator", F.col("locator").alias("peril_characteristics_locator"), "premium", "start_timestamp", "end_timestamp"))
+    cover = covering_period(subs, "sub_claim_locator", "peril_locator", "incident_timestamp", versions, "start_timestamp",
+                            "end_timestamp", ["start_timestamp", "peril_characteristics_locator"], ["premium"])
+    known = F.col("incident_timestamp").isNotNull()
+    after = F.coalesce(F.col("cancellation_timestamp") <= F.col("incident_timestamp"), F.lit(False))
+    return (subs.join(cover, "sub_claim_locator", "left").join(cancelled, "policy_locator", "left")
+            .select("sub_claim_locator", "claim_locator", "policy_locator", "peril_locator", "incident_timestamp",
+                    F.when(known, F.col("peril_characteristics_locator").isNotNull()).alias("covered"),
+                    F.when(known, after).alias("after_cancellation"), "peril_characteristics_locator", "premium"))
+
+
+def ultimate_loss_by_accident_year(m: Mart, valuation_year: int = D.VALUATION_YEAR, offset: str = D.REPORT_OFFSET) -> DataFrame:
+    """Expected final cost of each accident year's claims, by the chain ladder.
+
+    Payments up to the end of ``valuation_year`` are cumulated by accident year and
+    years since. What older accident years paid from one year of age to the next
+    gives a factor for each age (1 where they had paid nothing); a year's paid loss
+    times the factors of the ages to come, up to the oldest year's, is its ultimate
+    loss. Accident years as in :func:`loss_development_triangle`, discarded claims
+    included; currencies are added.
+
+    Payments are summed by accident and payment year first. That triangle, a few
+    years wide, is one row from then on, so the factors need no further shuffle.
+    """
+    latest = latest_element(F.col("versions"), ["id"])
+    accident = (m.claim.select(F.col("locator").alias("claim_locator"), local_year(latest["incident_timestamp"], offset).alias("a"))
+                .filter(F.col("a") <= valuation_year))
+    per_sub = (m.claim_payable.select("sub_claim_locator", "amount", local_year("created_timestamp", offset).alias("y"))
+               .filter(F.col("y") <= valuation_year).groupBy("sub_claim_locator", "y").agg(F.sum("amount").alias("paid")))
+    subs = m.sub_claim.select(F.col("locator").alias("sub_claim_locator"), "claim_locator")
+    paid = per_sub.join(subs, "sub_claim_locator").join(accident, "claim_locator").groupBy("a", "y").agg(F.sum("paid").cast(SUM).alias("paid"))
+    years = paid.groupBy("a").agg(F.collect_list(F.struct("y", "paid")).alias("paid"))
+    triangle = years.groupBy().agg(F.array_sort(F.collect_list(F.struct("a", "paid"))).alias("years"))
+
+    def total(amounts: Column) -> Column:
+        return F.aggregate(amounts, _zero(), lambda s, x: (s + x).cast(SUM))
+
+    def cumulated(year: Column, age: Column) -> Column:
+        return total(F.transform(F.filter(year["paid"], lambda p: p["y"] <= year["a"] + age), lambda p: p["paid"]))
+
+    def factor(age: Column) -> Column:
+        older = F.filter("years", lambda year: year["a"] < valuation_year - age)
+        before = total(F.transform(older, lambda year: cumulated(year, age)))
+        after = total(F.transform(older, lambda year: cumulated(year, age + 1)))
+        return F.when(before == 0, 1.0).otherwise(after.cast("double") / before.cast("double"))
+
+    oldest = F.col("years")[0]["a"]
+    ages = F.when(oldest < valuation_year, F.sequence(F.lit(0), valuation_year - 1 - oldest)).otherwise(F.array().cast("array<int>"))
+    rows = (triangle.filter(F.size("years") > 0).withColumn("factors", F.transform(ages, factor))
+            .select(oldest.alias("oldest"), "factors", F.explode("years").alias("year"))
+            .select(F.col("year.a").alias("accident_year"), cumulated(F.col("year"), valuation_year - F.col("year.a")).alias("paid_loss"),
+                    F.aggregate(F.slice("factors", valuation_year - F.col("year.a") + 1, F.col("year.a") - F.col("oldest")),
+                                F.lit(1.0), lambda product, f: product * f).alias("development_factor")))
+    ultimate = F.col("paid_loss").cast("double") * F.col("development_factor")
+    return rows.select("accident_year", "paid_loss", "development_factor", ultimate.alias("ultimate_loss"),
+                       (ultimate - F.col("paid_loss").cast("double")).alias("unpaid_loss"))

@@ -3,11 +3,14 @@ the drivers group summary and a numeric-type check."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from covermart.operators.fields import fields_json, flatten_fields, pivot_group
 from covermart.sources.mart import Mart
+from covermart.sources.schemas import LEVEL_TABLES
 
 # Fields of the drivers group, one output column each.
 DRIVER_FIELDS = ("driver_firstname", "driver_lastname", "driver_designation")
@@ -67,3 +70,45 @@ def field_type_violations(m: Mart, names: tuple[str, ...] = NUMERIC_FIELDS) -> D
             .filter(F.col("field_name").isin(*names))
             .withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .select("id", "level", "characteristics_locator", "field_name", "field_value", "reason"))
+
+
+# Versions of each level, and the column that names what they are versions of.
+ENTITY_COLUMNS = {"policy": "policy_locator", "exposure": "exposure_locator", "peril": "peril_locator"}
+
+
+def custom_field_changes(m: Mart) -> DataFrame:
+    """Which custom fields changed from one version to the next, with both values.
+
+    The current versions of a policy, exposure or peril follow each other by start
+    (then locator). A field is known by its group and name; its value is its non-NULL
+    values joined by ``,`` in id order, or NULL if it has none or is missing.
+
+    Each version's values are sent to two comparisons: as the new values of its own
+    and as the old ones of the version after it. One aggregation brings both sides
+    together, so versions are never joined with each other.
+    """
+    versions = reduce(DataFrame.unionByName, (
+        m.table(LEVEL_TABLES[level]).filter(F.col("replaced_timestamp").isNull())
+        .select(F.lit(level).alias("level"), F.col(column).alias("entity_locator"), "locator", "start_timestamp")
+        for level, column in ENTITY_COLUMNS.items()))
+    order = Window.partitionBy("level", "entity_locator").orderBy("start_timestamp", "locator")
+
+    def comparison(locator, changed_at, is_new: bool):
+        return F.struct(locator.alias("characteristics_locator"), changed_at.alias("changed_at"), F.lit(is_new).alias("is_new"))
+
+    later, later_at = F.lead("locator").over(order), F.lead("start_timestamp").over(order)
+    sides = (versions.select("level", "entity_locator", F.col("locator").alias("owner"), F.array(
+                F.when(F.lag("locator").over(order).isNotNull(), comparison(F.col("locator"), F.col("start_timestamp"), True)),
+                F.when(later.isNotNull(), comparison(later, later_at, False))).alias("sides"))
+             .withColumn("sides", F.filter("sides", lambda side: side.isNotNull())).filter(F.size("sides") > 0))
+    field = ["parent_name", "parent_locator", "field_name"]
+    # A set: copies of a row count once.
+    values = F.transform(F.array_sort(F.collect_set(F.when(F.col("field_value").isNotNull(), F.struct("id", "field_value")))), lambda v: v["field_value"])
+    owned = (_non_group(m).groupBy("level", F.col("characteristics_locator").alias("owner"), *field)
+             .agg(F.when(F.count("field_value") > 0, F.array_join(values, ",")).alias("value")))
+    compared = (owned.join(sides, ["level", "owner"]).select("level", "entity_locator", *field, "value", F.explode("sides").alias("side"))
+                .groupBy("level", "entity_locator", "side.characteristics_locator", "side.changed_at", *field)
+                .agg(F.max(F.when(~F.col("side.is_new"), F.col("value"))).alias("old_value"),
+                     F.max(F.when(F.col("side.is_new"), F.col("value"))).alias("new_value")))
+    return compared.filter(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(
+        "level", "entity_locator", "characteristics_locator", "changed_at", *field, "old_value", "new_value")

@@ -6,12 +6,12 @@ a higher-order function on that row: no explode, no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covermart import defaults as D
 from covermart.functions.temporal import floor_div, format_month, now_millis
-from covermart.operators.intervals import explode_month_instants
+from covermart.operators.intervals import explode_month_instants, first_instant, month_label, months_touched
 from covermart.operators.latest import latest_per_key
 from covermart.operators.lookup import Keys, restrict
 from covermart.sources.mart import Mart
@@ -234,3 +234,88 @@ def policy_term_summary(m: Mart) -> DataFrame:
         F.coalesce("modification_count", zero).alias("modification_count"),
         F.coalesce("invoice_count", zero).alias("invoice_count"),
         F.coalesce("claim_count", zero).alias("claim_count"))
+
+
+def policy_movement_by_month(m: Mart, first_month: str = D.FIRST_MONTH, months: int = D.MONTH_COUNT) -> DataFrame:
+    """How the number of policies in force moved in each month, per product.
+
+    A policy is in force at an instant if it is issued, within its term, and its
+    latest status event by then is no cancellation or lapse. Policies in force only
+    at a month's end are new (the term began in the month) or reinstated; those in
+    force only at its start are cancelled, lapsed or expired.
+
+    Of the events between two month starts only the last shows at the second, so
+    each policy keeps at most one a month, chosen before the shuffle. Between them
+    its status holds for a run of month starts, and only the ends of a run are
+    counted as movements.
+    """
+    def at(ms: str) -> Column:
+        return first_instant(F.col(ms), first_month)
+
+    events = (_status_mods(m).filter(F.col("effective_timestamp").isNotNull()).withColumn("i", F.greatest(at("effective_timestamp"), F.lit(0))).filter(F.col("i") <= months)
+              .groupBy("policy_locator", "i").agg(F.max(F.struct("effective_timestamp", "issued_timestamp", "locator", "type"))["type"].alias("type"))
+              .groupBy("policy_locator").agg(F.array_sort(F.collect_list(F.struct("i", "type"))).alias("events")))
+    before = F.array(F.struct(F.lit(-1).alias("i"), F.lit(None).cast("string").alias("type")))
+    policies = (m.policy.filter(F.col("issued_timestamp").isNotNull())
+                .select(F.col("locator").alias("policy_locator"), "product_name", at("policy_start_timestamp").alias("begin"),
+                        (at("policy_end_timestamp") - 1).alias("last"))
+                .filter((F.col("begin") <= F.col("last")) & (F.col("begin") <= months) & (F.col("last") >= 0)))
+    runs = (policies.join(events, "policy_locator", "left")
+            .withColumn("events", F.concat(before, F.coalesce("events", F.array().cast("array<struct<i:int,type:string>>"))))
+            .select("product_name", "begin", "last", "events", F.posexplode("events").alias("n", "event")))
+
+    def active(event: Column) -> Column:
+        return F.coalesce(~event["type"].isin("cancel", "lapse"), F.lit(True))
+
+    previous, following = F.get("events", F.col("n") - 1), F.get("events", F.col("n") + 1)
+    runs = (runs.filter(active(F.col("event")))
+            .select("product_name", "begin", "last", F.col("event.i").alias("since"), F.coalesce(following["i"] - 1, F.lit(months)).alias("until"),
+                    (previous.isNotNull() & active(previous)).alias("active_before"), following["type"].alias("next"),
+                    (following.isNotNull() & active(following)).alias("active_after"))
+            .withColumn("low", F.greatest("since", "begin", F.lit(0))).withColumn("high", F.least("until", "last", F.lit(months)))
+            .filter(F.col("low") <= F.col("high")))
+    stayed = F.col("active_before") & (F.col("low") == F.col("since")) & (F.col("low") > F.col("begin"))
+    stays = F.col("active_after") & (F.col("high") == F.col("until")) & (F.col("high") < F.col("last"))
+    ending = F.when((F.col("high") == F.col("until")) & (F.col("next") == "cancel"), "cancelled").when(
+        (F.col("high") == F.col("until")) & (F.col("next") == "lapse"), "lapsed").otherwise("expired")
+
+    def step(i: Column, kind: Column | str, n: int = 1) -> Column:
+        return F.struct(i.alias("i"), (F.lit(kind) if isinstance(kind, str) else kind).alias("kind"), F.lit(n).alias("n"))
+
+    steps = F.array(step(F.col("low"), "change"), step(F.col("high") + 1, "change", -1),
+                    F.when(~stayed, step(F.col("low") - 1, F.when(F.col("low") == F.col("begin"), "new").otherwise("reinstated"))),
+                    F.when(~stays, step(F.col("high"), ending)))
+    moved = (runs.select("product_name", F.explode(steps).alias("step")).filter("step is not null").select("product_name", "step.*")
+             .groupBy("product_name", "i", "kind").agg(F.sum("n").alias("n")))
+    # A row for each month, so that the running count has no gaps.
+    calendar = moved.select("product_name").distinct().select("product_name", F.explode(F.sequence(F.lit(0), F.lit(months))).alias("i"))
+    kinds = ("new", "reinstated", "cancelled", "lapsed", "expired")
+    by_month = (moved.unionByName(calendar, allowMissingColumns=True).groupBy("product_name", "i")
+                .agg(*(F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).alias(k) for k in ("change", *kinds))))
+    order = Window.partitionBy("product_name").orderBy("i")
+    counted = (by_month.withColumn("opening", F.sum("change").over(order)).withColumn("closing", F.lead("opening").over(order))
+               .filter(F.col("i").between(0, months - 1)))
+    year, month = map(int, first_month.split("-"))
+    return (counted.filter(sum((F.col(k) for k in ("opening", "closing", *kinds)), F.lit(0)) > 0)
+            .select(month_label(F.col("i") + F.lit(year * 12 + month - 1)).alias("month"), "product_name",
+                    F.col("opening").alias("opening_count"), *(F.col(k).alias(f"{k}_count") for k in kinds), F.col("closing").alias("closing_count")))
+
+
+def holder_retention_by_cohort(m: Mart) -> DataFrame:
+    """How many policyholders have cover in each month after their first.
+
+    Cover runs from a policy's start to its end or cancellation, if it was issued. A
+    holder is active in the months that any of their policies covers; their first
+    one is their cohort, also if they leave and return. Each task reduces a holder's
+    policies to distinct months, so a holder with very many is one short list.
+    """
+    cover = (m.policy.filter(F.col("issued_timestamp").isNotNull())
+             .select("policyholder_locator", "policy_start_timestamp", F.least("policy_end_timestamp", "cancellation_timestamp").alias("cover_end")))
+    active = (cover.select("policyholder_locator", F.explode(months_touched("policy_start_timestamp", "cover_end")).alias("month"))
+              .groupBy("policyholder_locator").agg(F.collect_set("month").alias("months")))
+    since = (active.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+             .groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since")).agg(F.count(F.lit(1)).alias("active_holders")))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_holders"))).over(Window.partitionBy("cohort"))
+    return (since.withColumn("cohort_size", size)
+            .select(month_label(F.col("cohort")).alias("cohort"), "months_since", "active_holders", "cohort_size",
+                    (F.col("active_holders") / F.col("cohort_size")).alias("retention")))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermart.operators.latest import latest_element
+from covermart.sinks.versions import newest, versions
 
 STATE_COLUMNS = ("claim_locator", "policy_locator", "product_name", "discarded", "version_id",
                  "claim_status", "status_timestamp", "incident_timestamp", "notification_timestamp")
@@ -44,24 +45,12 @@ def merge_claims(current: DataFrame, incoming: DataFrame) -> DataFrame:
     ).select(*STATE_COLUMNS)
 
 
-def _versions(spark: SparkSession, table_path: str) -> dict[int, bool]:
-    """Version numbers under ``table_path``, and whether each was written to its end."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    folder = path(table_path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return {}
-    names = [status.getPath().getName() for status in fs.listStatus(folder)]
-    return {int(n[1:]): fs.exists(path(f"{table_path}/{n}/_SUCCESS"))
-            for n in names if n[:1] == "v" and n[1:].isdigit()}
-
-
 def read_claim_state(spark: SparkSession, table_path: str) -> DataFrame:
     """The newest complete version of the table (no rows before the first upsert)."""
-    complete = [n for n, done in _versions(spark, table_path).items() if done]
-    if not complete:
+    version = newest(spark, table_path)
+    if version is None:
         return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(f"{table_path}/v{max(complete)}")
+    return spark.read.schema(STATE_SCHEMA).parquet(f"{table_path}/v{version}")
 
 
 def upsert_claim_state(claims: DataFrame, table_path: str) -> DataFrame:
@@ -75,7 +64,7 @@ def upsert_claim_state(claims: DataFrame, table_path: str) -> DataFrame:
     """
     spark = claims.sparkSession
     merged = merge_claims(read_claim_state(spark, table_path), claim_revisions(claims))
-    version = max(_versions(spark, table_path), default=0) + 1
+    version = max(versions(spark, table_path), default=0) + 1
     merged.write.parquet(f"{table_path}/v{version}")
     return read_claim_state(spark, table_path)
 
