@@ -104,7 +104,8 @@ def _merge_table(extract: DataFrame, how: Stored, folder: str, place: str, parts
                        F.coalesce(was_in, F.lit("none")).alias(was_in)))
     new = rows.join(changed, [how.key, digest]).dropDuplicates([how.key, digest]).withColumn(month, _month(how.time))
     labels = [kind, was_in, month]
-    new.select(*columns, *labels).repartition(*labels, F.pmod(F.xxhash64(how.key), F.lit(64))).write.partitionBy(*labels).parquet(f"{folder}/{place}/new")
+    # Rebalanced, a month is one file unless it is large.
+    new.select(*columns, *labels).hint("rebalance", *labels).write.partitionBy(*labels).parquet(f"{folder}/{place}/new")
     written = spark.read.schema(StructType([*schema, *(StructField(c, StringType()) for c in labels)])).parquet(f"{folder}/{place}/new")
     counts = written.groupBy(*labels).count().collect()
 
@@ -120,7 +121,7 @@ def _merge_table(extract: DataFrame, how: Stored, folder: str, place: str, parts
         touched = [p for p in parts if p.month in again]
         updated = written.filter(F.col(kind) == "updated").select(how.key)
         (_read(spark, folder, touched, schema).join(updated, how.key, "left_anti").withColumn(month, _month(how.time))
-         .repartition(month, F.pmod(F.xxhash64(how.key), F.lit(64))).write.partitionBy(month).parquet(f"{folder}/{place}/kept"))
+         .hint("rebalance", month).write.partitionBy(month).parquet(f"{folder}/{place}/kept"))
         for m in sorted(again):
             left = sum(p.rows for p in touched if p.month == m) - gone.get(m, 0)
             if left:
