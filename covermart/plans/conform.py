@@ -4,11 +4,13 @@ the same tables."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from covermart.operators.dedupe import rows_of_keys, split_conflicts
+from covermart.operators.dedupe import rows_of_keys, split_conflicts, unused_name
 from covermart.plans.quality import dangling_values, reference_columns, reference_target
 from covermart.sources.mart import Mart
 from covermart.sources.schemas import SCHEMAS, TABLES
@@ -35,28 +37,27 @@ def write_ledger_dedupe(m: Mart, out_dir: str) -> DataFrame:
 BROADCAST_VALUES = 1_000_000
 
 
-def _checked(m: Mart, table: str, missing: DataFrame, small: bool) -> DataFrame:
-    """Rows of ``table`` with ``_reason``: NULL when the row is kept, else the
-    failed checks (missing key, dangling reference columns).
+def _checked(m: Mart, table: str, missing: DataFrame, small: bool) -> tuple[DataFrame, str]:
+    """Rows of ``table`` with an added column, and that column's name: NULL when the
+    row is kept, else the failed checks (missing key, dangling reference columns).
 
     ``missing`` holds the reference values that name nothing. If they are
     ``small``, rows are flagged as they are scanned; otherwise by plain joins.
     """
     df = raw = m.table(table)
+    reason = unused_name(raw.columns, "reason")
     key = SCHEMAS[table].fieldNames()[0]
-    reasons = [F.when(F.col(key).isNull(), F.lit("missing_key"))]
+    reasons = [F.when(raw[key].isNull(), F.lit("missing_key"))]
     declared = SCHEMAS[table].fieldNames()  # added columns pass through unchecked
     for i, c in enumerate(c for c in reference_columns(raw, table) if c in declared):
+        names = [unused_name(df.columns, f"{stem}_{i}") for stem in ("target", "value", "dangling")]
         bad = (missing.filter((F.col("table_name") == table) & (F.col("column_name") == c))
-               .select(F.col("target").alias(f"_t{i}"), F.col("key").alias(f"_k{i}"),
-                       F.lit(True).alias(f"_bad{i}")))
+               .select(F.col("target").alias(names[0]), F.col("key").alias(names[1]), F.lit(True).alias(names[2])))
         bad = F.broadcast(bad) if small else bad
-        df = df.join(bad, (reference_target(table, c) == F.col(f"_t{i}")) & (F.col(c) == F.col(f"_k{i}")),
-                     "left")
-        reasons.append(F.when(F.col(f"_bad{i}"), F.lit(f"dangling:{c}")))
-    reason = F.concat_ws(",", *reasons)
-    out = df.withColumn("_reason", F.when(reason != "", reason))
-    return out.drop(*[c for c in out.columns if c.startswith(("_t", "_k", "_bad"))])
+        df = df.join(bad, (reference_target(table, c) == F.col(names[0])) & (F.col(c) == F.col(names[1])), "left")
+        reasons.append(F.when(F.col(names[2]), F.lit(f"dangling:{c}")))
+    found = F.concat_ws(",", *reasons)
+    return df.select(*(f"`{c}`" for c in raw.columns), F.when(found != "", found).alias(reason)), reason
 
 
 def mart_load(m: Mart, out_dir: str) -> DataFrame:
@@ -64,7 +65,8 @@ def mart_load(m: Mart, out_dir: str) -> DataFrame:
 
     Per table: exact repeated rows are dropped; rows with a NULL key or a
     reference naming no row of its target go to ``_quarantine/<table>`` with
-    a reason; the rest are written to ``<table>``. Returns per table the rows
+    a reason (in column ``reason``, or ``reason_2`` if the table has one of that
+    name); the rest are written to ``<table>``. Returns per table the rows
     read, repeated, quarantined and kept.
     """
     spark: SparkSession = m.policy.sparkSession
@@ -73,18 +75,20 @@ def mart_load(m: Mart, out_dir: str) -> DataFrame:
     # from the scans) for every table's checks.
     missing = dangling_values(m).persist(StorageLevel.MEMORY_AND_DISK)
     small = missing.count() <= BROADCAST_VALUES
-    stats = []
-    for table in TABLES:
+
+    def load(table: str) -> tuple[str, int, int, int, int]:
         # Each row is written once, kept or quarantined. Copies are removed after
         # the split, so the second scan shuffles failing rows alone. Rows are
         # counted in what was read and written: a task that ran twice counts once.
-        checked = _checked(m, table, missing, small)
+        checked, reason = _checked(m, table, missing, small)
         kept, quarantined = f"{out_dir}/{table}", f"{out_dir}/_quarantine/{table}"
-        checked.filter(F.col("_reason").isNull()).drop("_reason").dropDuplicates().write.mode("overwrite").parquet(kept)
-        (checked.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-         .dropDuplicates().write.mode("overwrite").parquet(quarantined))
+        checked.filter(F.col(reason).isNull()).drop(reason).dropDuplicates().write.mode("overwrite").parquet(kept)
+        checked.filter(F.col(reason).isNotNull()).dropDuplicates().write.mode("overwrite").parquet(quarantined)
         n_read, n_kept, n_quar = (df.count() for df in (m.table(table), spark.read.parquet(kept), spark.read.parquet(quarantined)))
-        stats.append((table, n_read, n_read - n_kept - n_quar, n_quar, n_kept))
+        return table, n_read, n_read - n_kept - n_quar, n_quar, n_kept
+
+    with ThreadPoolExecutor(len(TABLES)) as pool:  # small tables don't wait for large ones
+        stats = list(pool.map(load, TABLES))
     missing.unpersist()
     return spark.createDataFrame(stats, "table_name string, rows_read bigint, rows_repeated bigint, "
                                         "rows_quarantined bigint, rows_kept bigint")

@@ -34,7 +34,7 @@ def conform(df: DataFrame, name: str) -> DataFrame:
         else:
             cols.append(F.col(field.name))
     declared = set(schema.fieldNames())
-    cols.extend(F.col(c) for c in df.columns if c not in declared)
+    cols.extend(F.col(f"`{c}`") for c in df.columns if c not in declared)
     return df.select(*cols)
 
 

@@ -43,6 +43,22 @@ def test_load_keeps_rows_with_added_locators(spark, tmp_path):
     assert [r.broker_locator for r in spark.read.parquet(f"{tmp_path}/claim").collect()] == ["B9"]
 
 
+def test_load_keeps_added_columns_of_any_name(spark, tmp_path):
+    m = make_mart(spark, policy=[dict(locator="P1", policyholder_locator="H1")],
+                  claim=[dict(locator="C1", policy_locator="P1")] * 4 + [dict(locator="C2", policy_locator="gone")])
+    frames = {t: m.table(t) for t in TABLES}
+    added = ["_tenant", "_key", "_reason", "reason", "target_0", "value_0", "dangling_0", "a.b"]
+    half = F.when(F.monotonically_increasing_id() % 2 == 0, "x").otherwise("y")
+    frames["claim"] = spark.createDataFrame(frames["claim"].withColumn("n", half).collect(), frames["claim"].withColumn("n", half).schema)
+    frames["claim"] = frames["claim"].select("*", *(F.col("n").alias(c) for c in added)).drop("n")
+    copies = frames["claim"].filter("locator = 'C1'").distinct().count()
+    stats = {r.table_name: tuple(r)[1:] for r in conform.mart_load(Mart.from_frames(frames), str(tmp_path)).collect()}
+    assert stats["claim"] == (5, 4 - copies, 1, copies)
+    kept, bad = spark.read.parquet(f"{tmp_path}/claim"), spark.read.parquet(f"{tmp_path}/_quarantine/claim").first()
+    assert kept.columns == frames["claim"].columns and kept.exceptAll(frames["claim"]).isEmpty() and kept.count() == copies
+    assert bad["reason"] in ("x", "y") and bad["reason_2"] == "dangling:policy_locator"
+
+
 @pytest.mark.parametrize("decimals, unearned", [(0, "34"), (2, "33.67"), (3, "33.667")])
 def test_unearned_premium_rounds_the_quotient_alone(spark, decimals, unearned):
     m = make_mart(spark, policy=[dict(locator="P1", product_name="renters")],
