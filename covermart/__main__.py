@@ -1,9 +1,9 @@
 """Run one report over a folder of mart tables.
 
-    python -m covermart <report> <root> [--out PATH] [--format csv|parquet|json] [--master URL]
+    python -m covermart <report> <root> [--out PATH] [--format csv|parquet|json] [--one-file] [--master URL]
 
 Without ``--out`` the report's row count is printed; with it the rows are
-written (CSV as one file by default). ``python -m covermart --list`` lists the
+written (CSV as a folder of parts, or with ``--one-file`` as one file). ``python -m covermart --list`` lists the
 reports.
 """
 
@@ -28,6 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("root", nargs="?", help="folder holding <table>.parquet")
     parser.add_argument("--out", help="write the rows here")
     parser.add_argument("--format", default="csv")
+    parser.add_argument("--one-file", action="store_true", help="write CSV as a single file")
     parser.add_argument("--master", default=None, help="Spark master (default: the environment's)")
     parser.add_argument("--list", action="store_true", help="list the reports")
     args = parser.parse_args(argv)
@@ -40,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master) if args.master else build_session()
     df = reports[args.report](spark, args.root)
     if args.out:
-        count = write_report(df, args.out, args.format)
+        count = write_report(df, args.out, args.format, args.one_file)
         print(f"{args.report}: written to {args.out}" + (f" ({count} rows)" if count is not None else ""))
     else:
         print(f"{args.report}: {df.count()} rows")

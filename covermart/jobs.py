@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from covermart import defaults as D
 from covermart.plans import claims, conform, coverage, fields, ledger, policies, premium, quality
 from covermart.session import work_dir
-from covermart.sinks.csv import write_csv_report
+from covermart.sinks.csv import store_rows, write_csv_file, write_csv_folder
 from covermart.sinks.pack import pack_files
 from covermart.sinks.pack import report_pack as _report_pack
 from covermart.sources.mart import Mart
@@ -25,23 +25,27 @@ def _mart(spark: SparkSession, root: str) -> Mart:
 
 
 # ---- coverage -------------------------------------------------------------
-def _written(spark: SparkSession, root: str, report: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` as the stamped CSV file of ``report`` and return it.
+def _written(spark: SparkSession, root: str, report: str, df: DataFrame, ordered: bool = False) -> DataFrame:
+    """Compute a report once, write it as its stamped CSV file and return the rows
+    that were written."""
+    file_name = dict(pack_files(D.WINDOW_START, D.WINDOW_END))[report]
+    folder = work_dir(spark, "reports", root)
+    rows = store_rows(df, f"{folder}/{report}.parquet", ordered)
+    write_csv_file(rows, f"{folder}/{file_name}")
+    return rows
 
-    Nothing stays persisted, so each call reads the tables as they are then.
-    """
-    if report.startswith("on_risk"):
-        file_name = f"{report}_{D.AS_OF}.csv"
-    else:
-        file_name = dict(pack_files(D.WINDOW_START, D.WINDOW_END)).get(
-            report, f"{report}_{D.WINDOW_START}_{D.WINDOW_END}.csv")
-    write_csv_report(df, f"{work_dir(spark, 'reports', root)}/{file_name}")
-    return df
+
+def _written_wide(spark: SparkSession, root: str, report: str, df: DataFrame, ordered: bool = False) -> DataFrame:
+    """As :func:`_written`, with a folder of CSV parts."""
+    folder = work_dir(spark, "reports", root)
+    rows = store_rows(df, f"{folder}/{report}.parquet", ordered)
+    write_csv_folder(rows, f"{folder}/{report}.csv")
+    return rows
 
 
 def on_risk_report(spark: SparkSession, root: str) -> DataFrame:
     """The on-risk report at the default instant, also written as ``on_risk_report_<as_of>.csv``."""
-    return _written(spark, root, "on_risk_report", coverage.on_risk_report(_mart(spark, root)))
+    return _written(spark, root, "on_risk_report", coverage.on_risk_report(_mart(spark, root)), ordered=True)
 
 
 def all_policies_report(spark: SparkSession, root: str) -> DataFrame:
@@ -50,15 +54,15 @@ def all_policies_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def on_risk_wide(spark: SparkSession, root: str) -> DataFrame:
-    """The on-risk report with a column per custom field, for spreadsheets; also written as CSV."""
-    return _written(spark, root, "on_risk_wide",
-                    coverage.on_risk_report(_mart(spark, root), shown=coverage.WIDE_FIELDS))
+    """The on-risk report with a column per custom field, for spreadsheets; also written as CSV parts."""
+    return _written_wide(spark, root, "on_risk_wide",
+                         coverage.on_risk_report(_mart(spark, root), shown=coverage.WIDE_FIELDS), ordered=True)
 
 
 def all_policies_wide(spark: SparkSession, root: str) -> DataFrame:
-    """The all-policies report with a column per custom field; also written as CSV."""
-    return _written(spark, root, "all_policies_wide",
-                    coverage.all_policies_report(_mart(spark, root), shown=coverage.WIDE_FIELDS))
+    """The all-policies report with a column per custom field; also written as CSV parts."""
+    return _written_wide(spark, root, "all_policies_wide",
+                         coverage.all_policies_report(_mart(spark, root), shown=coverage.WIDE_FIELDS))
 
 
 def in_force_by_month(spark: SparkSession, root: str) -> DataFrame:

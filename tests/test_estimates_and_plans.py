@@ -8,7 +8,7 @@ import math
 from pyspark.sql import functions as F
 
 from covermart import jobs
-from covermart.plans import ledger, policies, premium
+from covermart.plans import claims, coverage, ledger, policies, premium
 from covermart.sources.mart import Mart
 from tests.conftest import data_root
 
@@ -50,9 +50,11 @@ def plan_of(df):
 
 def test_plans_push_filters_and_avoid_python(spark):
     root = data_root("sf0.01")
-    for name in ("on_risk_report", "gwp_by_product", "financial_transactions_report", "claims_report",
-                 "earned_premium", "in_force_by_month", "policy_status_by_month"):
-        plan = plan_of(getattr(jobs, name)(spark, root))
+    m = Mart.from_parquet(spark, root)
+    for report in (coverage.on_risk_report, premium.gwp_by_product, ledger.financial_transactions_report, claims.claims_report,
+                   premium.earned_premium, coverage.in_force_by_month, policies.policy_status_by_month,
+                   policies.policy_movement_by_month, claims.claim_cover_check):
+        plan = plan_of(report(m))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     plan = plan_of(jobs.gwp_by_product(spark, root))
@@ -62,6 +64,18 @@ def test_plans_push_filters_and_avoid_python(spark):
             "replaced_timestamp:bigint>") in plan
 
 
+def test_fields_of_other_products_are_dropped_before_they_are_aggregated(spark):
+    m = Mart.from_parquet(spark, data_root("sf0.01"))
+    for report in (coverage.on_risk_report, coverage.all_policies_report):
+        plan = report(m, "renters")._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+        collected = [i for i, line in enumerate(plan) if "collect_set" in line and "Aggregate" in line]
+        assert len(collected) == 3  # one for each level
+        for i in collected:
+            end = next((j for j in range(i + 1, len(plan)) if depth[j] <= depth[i]), len(plan))
+            assert any("LeftSemi" in line for line in plan[i:end]) and any("= renters" in line for line in plan[i:end])
+
+
 def test_top_k_is_a_group_limit(spark):
     df = jobs.top_policies_by_gwp(spark, data_root("sf0.01"))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
@@ -73,7 +87,7 @@ def test_top_k_is_a_group_limit(spark):
 
 
 def test_ledger_deduplication_is_hash_based(spark):
-    plan = plan_of(jobs.financial_transactions_report(spark, data_root("sf0.01")))
+    plan = plan_of(ledger.financial_transactions_report(Mart.from_parquet(spark, data_root("sf0.01"))))
     assert "SortAggregate" not in plan and "HashAggregate" in plan
 
 

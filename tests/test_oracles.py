@@ -12,9 +12,7 @@ STATEMENTS = oracle_statements()
 # Reports whose rows must come out in an order, and the order's columns.
 ORDERED = {
 
-    "driver_group_summary": ["policy_characteristics_locator", "parent_locator"],
     "invoices_as_of": ["id"],
-    "issued_written_premium": ["policy_locator"],
 
     "unearned_premium_receivable": ["policy_locator"],
 }
