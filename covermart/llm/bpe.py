@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import struct
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -138,7 +139,7 @@ class ByteBpe:
 
 
 def pack_ids(ids: list[int]) -> bytes:
-    return b"".join(i.to_bytes(4, "little") for i in ids)
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 _loaded: dict[str, ByteBpe] = {}

@@ -1,6 +1,7 @@
 """Order MinHash fingerprints: signatures that follow edit distance.
 
-A text's k-mers are runs of ``K_WORDS`` words, numbered by occurrence, so a
+A text's k-mers are runs of ``K_WORDS`` words (characters, in writing without
+spaces), numbered by occurrence, so a
 repeated one counts each time. A hash sends each numbered k-mer to one of
 ``SLOTS`` slots and orders it there. Each slot takes its two least, puts them
 back in text order and hashes the pair. Moving a passage changes pairs that a
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from covermart.llm.columns import id_and_text, let
 
 K_WORDS = 5
+#: Words longer than this on average are split into characters.
+LONG_WORDS = 40
 SLOTS = 64  # the six highest bits of a hash
 # A numbered k-mer is one long: 40 bits of hash over 24 bits of text position.
 _POSITION = (1 << 24) - 1
@@ -81,12 +84,25 @@ def _marks(least: Column) -> Column:
     return F.transform(heads, mark)
 
 
+def _units(text: Column) -> Column:
+    """Hashes of what k-mers are made of: the words of a text, parted by white space,
+    or its characters where words are over ``LONG_WORDS`` characters on average, as in
+    writing without spaces."""
+    words = F.split(text, r"[\s\u3000]+")
+
+    def chosen(words: Column) -> Column:
+        return F.when(F.length(text) > F.size(words) * LONG_WORDS, F.transform(F.split(text, ""), lambda c: F.xxhash64(c))).otherwise(
+            F.transform(words, lambda w: F.xxhash64(w)))
+
+    return let(words, chosen)
+
+
 def order_minhash(text: Column) -> Column:
     """The fingerprint of a text as an array of marks of eight hex digits: two
     for the slot, six for its pair. Null is an empty text; equal texts have
-    equal fingerprints."""
-    words = F.transform(F.split(F.coalesce(text, F.lit("")), " "), lambda w: F.xxhash64(w))
-    return let(words, lambda words: let(F.sort_array(_kmers(words)), lambda entries: let(_least(entries), _marks)))
+    equal fingerprints. Past 16.7 million words positions start again, so the
+    order of k-mers so far apart may be taken the other way round."""
+    return let(_units(F.coalesce(text, F.lit(""))), lambda units: let(F.sort_array(_kmers(units)), lambda entries: let(_least(entries), _marks)))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -13,11 +13,13 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covermart.llm.columns import join_groups, numbered, place
@@ -47,49 +49,74 @@ ENDED = frozenset(tag for tags in ENDS.values() for tag in tags)
 SEALED = frozenset("body button canvas html iframe math noscript object select svg table template textarea".split())
 ITEMS = frozenset(["li", "dt", "dd"])
 HEAD = frozenset("base link meta noscript script style template title".split())
-#: Pages a host needs for its nodes to be compared, and the importance below which a node is cut.
-MIN_PAGES = 10
+#: The importance below which a node is cut on hosts of at least ``MANY_PAGES`` pages
+#: that have it. On fewer pages the bar is lower in proportion, and nodes within an
+#: article stay: a few articles may share a heading or an author by chance.
 MIN_IMPORTANCE = 0.4
+MANY_PAGES = 10
+#: Begins the path of an element within an article.
+IN_ARTICLE = "article:"
 # What becomes of an element's text.
 STAYS, UNTIL_ARTICLE, CUT = range(3)
 
 
+@dataclass(slots=True)
+class _Element:
+    tag: str
+    path: str  # a hash of the kinds of element from the root to this one
+    text: int = STAYS
+    in_article: bool = False
+    named: tuple[int, int] = (0, 0)  # the outermost element cut for its name alone, and how many such are around
+    ends: dict[str, int] = field(default_factory=dict)  # where the open elements are that a start tag may end, by tag
+
+
 class _Page(HTMLParser):
     """Collects ``(path, text)`` for each block outside of cut elements, and the
     layout of each element: the kinds of its children, in order."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        # Tag, path, what becomes of its text, and by tag where the open elements are that a start tag may end.
-        self.open: list[tuple[str, str, int, dict[str, int]]] = [("", "", STAYS, {})]
+        self.open = [_Element("", "")]
         self.count: Counter[str] = Counter()  # open elements by tag
         self.blocks: list[tuple[str, str]] = []
+        self.named: dict[int, list[tuple[str, str]]] = defaultdict(list)  # blocks cut for a name alone
+        self.parent: dict[str, str] = {}
         self.layout: dict[str, list[str]] = defaultdict(list)
         self.text: list[str] = []
-        self.at = ""
+        self.at = self.open[0]
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
-        if text:
-            self.blocks.append((self.at, text))
+        if text and self.at.text == STAYS:
+            self.blocks.append((self.at.path, text))
+        elif text:
+            self.named[self.at.named[0]].append((self.at.path, text))
         self.text = []
 
+    def main_blocks(self) -> list[tuple[str, str]]:
+        """The blocks that no tag or name marks as outside of the article. If that
+        leaves nothing, a name was misleading (``search-results`` or ``form-factor``
+        around the whole text): then those of the largest element cut for its name."""
+        if self.blocks or not self.named:
+            return self.blocks
+        return max(self.named.values(), key=lambda blocks: sum(len(text) for _, text in blocks))
+
     def _close(self, at: int) -> None:
         """Close the open element at a place, and all within it."""
-        for tag, *_ in self.open[at:]:
-            self.count[tag] -= 1
+        for element in self.open[at:]:
+            self.count[element.tag] -= 1
         del self.open[at:]
 
     def _close_last(self, tag: str) -> None:
         if self.count[tag]:
             at = len(self.open) - 1
-            while self.open[at][0] != tag:
+            while self.open[at].tag != tag:
                 at -= 1
             self._close(at)
 
     def _end_optional(self, tag: str) -> None:
         """Close the elements that a start tag ends."""
-        ends = self.open[-1][3]
+        ends = self.open[-1].ends
         if ends and tag in ENDS:
             at = [ends[t] for t in ENDS[tag] if t in ends]
             if at:
@@ -104,21 +131,31 @@ class _Page(HTMLParser):
             self.text.append(" ")
             return
         self._end_block()
-        if tag == "body" or (self.open[-1][0] == "head" and tag not in HEAD):
+        if tag == "body" or (self.open[-1].tag == "head" and tag not in HEAD):
             self._close_last("head")
-        if (tag in ("html", "body") and self.count[tag]) or (tag == "head" and self.open[-1][0] not in ("", "html")):
+        if (tag in ("html", "body") and self.count[tag]) or (tag == "head" and self.open[-1].tag not in ("", "html")):
             return  # a document has one of each
         self._end_optional(tag)
         names = {w for key, value in attrs if value and key in ("class", "id", "role") for w in _NAME_WORDS.findall(value.lower())}
-        _, path, cut, ends = self.open[-1]
+        around = self.open[-1]
+        cut, named, ends = around.text, around.named, around.ends
         if (tag in OUTSIDE and tag != "form") or (tag not in ("html", "body") and names & COMMENT_NAMES):
             cut = CUT
         elif tag in ("article", "main"):
             cut = CUT if cut == CUT else STAYS
-        elif tag == "form" or (tag == "header" and "/article" not in path) or (tag not in ("html", "body", "header") and names & OUTSIDE_NAMES):
+        elif tag == "form" or (tag == "header" and not around.in_article):
+            cut, named = max(cut, UNTIL_ARTICLE), (0, 0)
+        elif tag not in ("html", "body", "header") and names & OUTSIDE_NAMES:
+            if cut == STAYS:
+                named = len(self.open) + len(self.parent), 1
+            elif named[0]:
+                named = named[0], named[1] + 1
             cut = max(cut, UNTIL_ARTICLE)
         kind = ".".join([tag, *sorted(names)][:4])
-        self.layout[path].append(kind)
+        in_article = around.in_article or tag == "article"
+        path = IN_ARTICLE * in_article + xxhash.xxh64_hexdigest(f"{around.path}/{kind}")
+        self.layout[around.path].append(kind)
+        self.parent[path] = around.path
         if tag in SEALED:
             ends = {}
         elif tag not in ("address", "div", "p") and not ITEMS.isdisjoint(ends):
@@ -126,7 +163,7 @@ class _Page(HTMLParser):
         if tag in ENDED:
             ends = {**ends, tag: len(self.open)}
         self.count[tag] += 1
-        self.open.append((tag, f"{path}/{kind}"[-300:], cut, ends))
+        self.open.append(_Element(tag, path, cut, in_article, named, ends))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.text.append(" ")
@@ -138,20 +175,32 @@ class _Page(HTMLParser):
         self._close_last(tag)
 
     def handle_data(self, data: str) -> None:
-        if self.open[-1][0] == "head" and not data.isspace():
+        if self.open[-1].tag == "head" and not data.isspace():
             self._close_last("head")
-        if self.open[-1][2] == STAYS:
-            self.at = self.open[-1][1]
+        at = self.open[-1]
+        if at.text == STAYS or (at.text == UNTIL_ARTICLE and at.named[1] == 1):
+            self.at = at
             self.text.append(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """``<![`` starts no section in HTML: up to the next ``>`` it is a comment."""
+        end = self.rawdata.find(">", i)
+        return end + 1 or -1
+
 
 def page_blocks(html: str) -> tuple[list[tuple[str, str]], dict[str, list[str]]]:
-    """The blocks of a page, in order, and the layout of its elements."""
+    """``path, text`` of the blocks of a page, in order, and for each path the
+    layout around it: the kinds of its parent's children. Behind the last ``>``
+    no tag is complete, so all is text there."""
     page = _Page()
-    page.feed(html)
+    end = html.rfind(">") + 1
+    page.feed(html[:end])
     page.close()
+    if end < len(html):
+        page.handle_data(unescape(html[end:]))
     page._end_block()
-    return page.blocks, page.layout
+    blocks = page.main_blocks()
+    return blocks, {path: page.layout[page.parent.get(path, "")] for path, _ in blocks}
 
 
 def _host(url):
@@ -182,7 +231,7 @@ def _nodes(pages: DataFrame) -> DataFrame:
                         texts[path].append(text)
                     page = xxhash.xxh64_intdigest(_main_part(texts)) >> 1 if texts else 0
                     for path, said in texts.items():
-                        values = "\n".join(said), " ".join(layout[path.rpartition("/")[0]])
+                        values = "\n".join(said), " ".join(layout[path])
                         rows += [(host, path, n, xxhash.xxh64_intdigest(value) >> 1, page) for n, value in enumerate(values)]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["host", "path", "part", "value", "page"])
@@ -191,8 +240,7 @@ def _nodes(pages: DataFrame) -> DataFrame:
 
 
 def style_trees(pages: DataFrame) -> DataFrame:
-    """``host, path, importance`` of the nodes found on at least ``MIN_PAGES``
-    pages: three parts the entropy of a node's text and one part that of its
+    """``host, path, importance, pages`` of the nodes found on two or more pages: three parts the entropy of a node's text and one part that of its
     parent's layout, each 0 if all pages agree and 1 if all differ. Copies of a
     page count as one page, or an article would pass for a part of its site;
     where they differ, one of them stands for all."""
@@ -203,7 +251,13 @@ def style_trees(pages: DataFrame) -> DataFrame:
     parts = counts.groupBy("host", "path", "part").agg(total.alias("pages"), entropy.alias("entropy"))
     weight = F.when(F.col("part") == 0, 0.75).otherwise(0.25)
     nodes = parts.groupBy("host", "path").agg(F.sum(weight * F.col("entropy")).alias("importance"), F.max("pages").alias("pages"))
-    return nodes.where(F.col("pages") >= MIN_PAGES).drop("pages")
+    return nodes.where(F.col("pages") > 1)
+
+
+def _repeats() -> Column:
+    """Whether a node of :func:`style_trees` is a part of its site."""
+    share = F.least(F.lit(1), (F.col("pages") - 1) / (MANY_PAGES - 1))
+    return (F.col("importance") < MIN_IMPORTANCE * share) & ((F.col("pages") >= MANY_PAGES) | ~F.startswith("path", F.lit(IN_ARTICLE)))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -216,7 +270,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     rows = numbered(pages).select(F.col(place(pages, id_col)).alias("page_id"), F.col(place(pages, url_col)).alias("url"),
                                   F.coalesce(place(pages, html_col), F.lit("")).alias("html"))
     rows = rows.withColumn("host", _host(F.col("url")))
-    cut = style_trees(rows).where(F.col("importance") < MIN_IMPORTANCE).groupBy("host").agg(F.collect_set("path").alias("cut"))
+    cut = style_trees(rows).where(_repeats()).groupBy("host").agg(F.collect_set("path").alias("cut"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

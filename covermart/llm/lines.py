@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermart.llm.columns import WHITE_SPACE, id_and_text
+from covermart.llm.columns import WHITE_SPACE, id_and_text, join_groups
 from covermart.session import checkpoint_dir
 
 _TRIM = WHITE_SPACE.encode()
@@ -59,8 +59,8 @@ class LineRuns:
         """Add the keys of ``key, doc_id`` rows that no run has, each with the
         largest ``doc_id`` that holds it."""
         seen = self.seen()
-        new = batch if seen is None else batch.join(seen, "key", "left_anti")
-        self._write(new.groupBy("key").agg(F.max("doc_id").alias("doc_id")), 0)
+        new = batch.groupBy("key").agg(F.max("doc_id").alias("doc_id"))  # first: a line of very many documents is then one row
+        self._write(new if seen is None else new.join(seen, "key", "left_anti"), 0)
 
 
 def shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
@@ -83,8 +83,8 @@ def shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Dat
     source = id_and_text(docs).where("doc_id is not null")
     rows = source.mapInArrow(keys, f"key binary, doc_id {source.schema['doc_id'].dataType.simpleString()}")
     rows = rows.checkpoint()  # read twice below; a few bytes a line
-    often = rows.groupBy("key").agg(F.count_distinct("doc_id").alias("docs")).where(F.col("docs") >= min_docs)
-    return rows.join(often.select("key"), "key", "left_semi")
+    often = rows.groupBy("key").agg(F.count_distinct("doc_id").alias("group_size")).where(F.col("group_size") >= min_docs)
+    return join_groups(rows, often, "key", "doc_id", rows.count()).select("key", "doc_id")
 
 
 def lines_to_drop(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int = 6) -> DataFrame:

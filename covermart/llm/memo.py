@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 
-class Memo:
+class Memo(dict):
     """Remembers ``compute(key)`` for the keys used of late.
 
     Two generations of at most ``size`` keys each: when the newer one is full
@@ -14,25 +14,23 @@ class Memo:
     """
 
     def __init__(self, compute: Callable, size: int = 250_000, longest: int = 64):
+        super().__init__()
         self.compute, self.size, self.longest = compute, size, longest
-        self.new: dict = {}
         self.old: dict = {}
 
-    def __call__(self, key):
-        value = self.new.get(key)
+    def __missing__(self, key):
+        value = self.old.get(key)
         if value is None:
-            value = self.old.get(key)
-            if value is None:
-                value = self.compute(key)
-            if len(key) <= self.longest:
-                if len(self.new) >= self.size:
-                    self.old, self.new = self.new, {}
-                self.new[key] = value
+            value = self.compute(key)
+        if len(key) <= self.longest:
+            if len(self) >= self.size:
+                self.old = dict(self)
+                self.clear()
+            self[key] = value
         return value
 
+    __call__ = dict.__getitem__
+
     def many(self, keys: list) -> list:
-        """The values of all keys; none of them may be None."""
-        found = list(map(self.new.get, keys))
-        if None in found:
-            found = [self(key) if value is None else value for key, value in zip(keys, found)]
-        return found
+        """The values of all keys."""
+        return list(map(self.__getitem__, keys))

@@ -13,11 +13,13 @@ shuffled, and a task holds one pool of remainders, not its partition.
 
 from __future__ import annotations
 
+import json
 import os
 import unicodedata
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from string import punctuation
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -29,6 +31,8 @@ from covermart.llm.memo import Memo
 
 #: Remainders that wait in a task's pool before a sequence is filled from them.
 POOL = 1024
+#: Words a task remembers the ids of (up to twice as many, some 300 MB).
+WORDS = 600_000
 #: Characters that Python counts as white space and the vocabularies' patterns don't.
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
@@ -143,15 +147,19 @@ class WordIds:
 
     def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, models
 
         self.tokenizer = Tokenizer.from_str(spec)
+        model = {k: v for k, v in json.loads(spec)["model"].items() if v is not None}
+        model["merges"] = [tuple(pair.split(" ")) if isinstance(pair, str) else tuple(pair) for pair in model["merges"]]
+        # Words are remembered here; the library's own memory of them only costs time.
+        self.model = getattr(models, model.pop("type"))(**model, cache_capacity=0)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         letters = byte_letters()
         self.letters = {b: letter for letter, b in letters.items()}
-        self.word = Memo(self._word)
-        self.stem = Memo(self._stem)
+        self.word = Memo(self._word, WORDS)
+        self.stem = Memo(self._stem, WORDS)
         self.other = Memo(self._whole)
 
     def _whole(self, text: str) -> bytes:
@@ -159,10 +167,13 @@ class WordIds:
 
     def _stem(self, letters: str) -> bytes:
         spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.letters)
-        return pack_ids([t.id for t in self.tokenizer.model.tokenize(spelled)])
+        return pack_ids([t.id for t in self.model.tokenize(spelled)])
 
     def _word(self, word: str) -> bytes:
-        stem = word.rstrip(".,")
+        stem = word.rstrip(punctuation)
+        if stem.isascii() and stem.isalpha():
+            found = self.stem(stem.lower())
+            return found if len(stem) == len(word) else found + self.other(word[len(stem):])
         if stem.isalpha() and "\u03a3" not in stem:  # a capital sigma's lower case depends on its place
             lower = unicodedata.normalize("NFC", stem).lower()
             if lower.isalpha():

@@ -60,6 +60,11 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(z, -50, 50)))
 
 
+def accept_all() -> QualityModel:
+    """A model that gives every text the same score, just over the threshold."""
+    return QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), [np.zeros((N_FEATURES, 1)), np.zeros(1), np.zeros(1), np.zeros(())], cut=-0.01)
+
+
 def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500, hidden: int = 24, seed: int = 0) -> QualityModel:
     """Minimise ``prior * R+(positive) + max(0, R-(unlabelled) - prior * R-(positive))``
     by Adam; while the bracket is below zero, steps raise it instead."""
@@ -108,7 +113,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, examples: int = 8_000) -> Qu
     ``labels`` has ``doc_id, quality``. At most ``examples`` labelled and as many
     unlabelled texts are used, chosen by hash. The class prior is the share of
     good ones among the labelled; labelled bad texts serve for that and for the
-    cut alone, never as negatives of the risk.
+    cut alone, never as negatives of the risk. Without a text labelled as good
+    nothing can be learnt, and the model accepts every text.
     """
     source = id_and_text(docs).where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"), 4, 2))
     marked = labels.select("doc_id", F.col("quality").cast("int").alias("label")).where("label is not null and doc_id is not null").dropDuplicates(["doc_id"])
@@ -119,7 +125,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, examples: int = 8_000) -> Qu
     label, x = data[:, 0], data[:, 1:]
     positive, unlabelled, known = x[label == 1], x[label < 0], label >= 0
     if not len(positive):
-        raise ValueError("no document is labelled as good")
+        return accept_all()
     if not len(unlabelled):
         unlabelled = x
     prior = float(label[known].mean())

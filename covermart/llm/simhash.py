@@ -82,12 +82,15 @@ def _anchors(half: Column) -> Column:
 
 def _copies(distinct: DataFrame) -> DataFrame:
     """``anchor, home, bits``: each fingerprint at each of its anchors."""
-    low = F.col("bits").bitwiseAND(F.lit((1 << 31) - 1))
-    high = F.shiftrightunsigned("bits", 32).bitwiseAND(F.lit((1 << 31) - 1))
-    anchors = F.concat(_anchors(low), F.transform(_anchors(high), lambda a: a + F.lit(1 << 31)))
-    home = F.array(F.element_at(_anchors(low), 1), F.element_at(_anchors(high), 1) + F.lit(1 << 31))
-    return (distinct.select("bits", home.alias("homes"), F.explode(anchors).alias("anchor"))
-            .select("anchor", F.array_contains("homes", F.col("anchor")).alias("home"), "bits"))
+    half = F.lit((1 << 31) - 1)
+
+    def marked(anchors: Column, first: int) -> Column:
+        return F.transform(anchors, lambda a, i: F.struct((a + F.lit(first)).alias("anchor"), (i == 0).alias("home")))
+
+    anchors = F.concat(marked(_anchors(F.col("bits").bitwiseAND(half)), 0), marked(_anchors(F.shiftrightunsigned("bits", 32).bitwiseAND(half)), 1 << 31))
+    # Fingerprints take few bytes, so Spark has merged them into few tasks; each becomes some thirty rows here.
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return distinct.repartition(tasks, "bits").select("bits", F.explode(anchors).alias("at")).select("at.anchor", "at.home", "bits")
 
 
 def _in_blocks(copies: DataFrame) -> DataFrame:

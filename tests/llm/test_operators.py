@@ -111,6 +111,17 @@ def test_fingerprints_follow_edits(spark):
     assert marks[4] == marks[5]
 
 
+@pytest.mark.parametrize("space", ["", "\t", "\n", "\u3000"])
+def test_fingerprints_of_texts_without_the_space_character(spark, space):
+    random = np.random.default_rng(7)
+    def text(n):  # stands for Chinese
+        return space.join(chr(0x4e00 + x) for x in random.integers(0, 3000, n))
+    first, second = text(300), text(300)
+    edited = first + text(100)
+    marks = {r.doc_id: set(r.marks) for r in fingerprint.fingerprint_documents(frame(spark, enumerate([first, edited, second]))).collect()}
+    assert len(marks[0] & marks[1]) > 20 and len(marks[0] & marks[2]) < 3
+
+
 def test_next_row_by_descending_id(spark):
     ids = [3, 9, 4, 100, 7, 8, 50]
     rows = fingerprint.with_next(fingerprint.fingerprint_documents(frame(spark, [(i, str(i)) for i in ids])), ["text"], 4)
@@ -230,6 +241,28 @@ def test_articles_within_other_elements():
     assert [text for _, text in html.page_blocks(page)[0]] == ["Head", "Text"]
 
 
+def test_articles_keep_their_text_whatever_the_page_holds():
+    def said(page):
+        return [text for _, text in html.page_blocks(page)[0]]
+    assert said("<article>" + "<div class='wrapper content column'>" * 40 + "<header><h1>Head</h1></header><p>Text") == ["Head", "Text"]
+    assert said("<p>One<![if x]>two<![CDATA[no]]>three<![endif]></p>") == ["Onetwothree"]
+    assert said("<p>One</p>two &amp; <b") == ["One", "two & <b"]
+    # A name that marks other things is no reason to drop the only text of a page.
+    page = "<div class=search-results><nav>Menu</nav><p>Text</p><div class=cookies>Accept</div></div><div class=advert>Buy</div>"
+    assert said(page) == ["Text"] and said(page + "<article>Article</article>") == ["Article"]
+    for odd in ("<a ", '<a x="', "<!--", "</", "<![", "&#", "<a b='>", "</a "):  # takes minutes if each is looked at to the end
+        said(odd * 100_000)
+
+
+def test_sites_of_few_pages(spark):
+    def page(i):
+        return f"<body><div class=top>Our site</div><article><h1>News</h1><p>By Ann</p><p>Article {i} is longer than the rest of the page</p></article><div class=legal>All rights reserved</div>"
+    texts = {r.page_id: r.text for r in html.extract_text(frame(spark, [(i, page(i)) for i in range(3)]), "doc_id", "score", "text").collect()}
+    assert texts == {i: f"News\nBy Ann\nArticle {i} is longer than the rest of the page" for i in range(3)}
+    one = html.extract_text(frame(spark, [(1, page(1))]), "doc_id", "score", "text").first()
+    assert one.text == "Our site\nNews\nBy Ann\nArticle 1 is longer than the rest of the page\nAll rights reserved"
+
+
 def test_classifiers_on_held_out_texts():
     random = np.random.default_rng(2)
     def prose():
