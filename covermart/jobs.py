@@ -7,10 +7,12 @@ under :func:`covermart.session.work_dir` and return what they wrote.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from covermart import defaults as D
-from covermart.plans import claims, conform, coverage, fields, ledger, policies, premium, quality
+from covermart.plans import claims, conform, coverage, fields, holders, ledger, policies, premium, privacy, quality, rating, renewals, timeline
 from covermart.session import work_dir
 from covermart.sinks.csv import store_rows, write_csv_file, write_csv_folder
 from covermart.sinks.pack import pack_files
@@ -142,6 +144,18 @@ def policy_term_summary(spark: SparkSession, root: str) -> DataFrame:
     return policies.policy_term_summary(_mart(spark, root))
 
 
+def policy_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.policy_timeline(_mart(spark, root))
+
+
+def policyholder_match(spark: SparkSession, root: str) -> DataFrame:
+    return holders.policyholder_match(_mart(spark, root))
+
+
+def renewal_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return renewals.renewal_rate_by_month(_mart(spark, root))
+
+
 # ---- premium --------------------------------------------------------------
 def earned_premium(spark: SparkSession, root: str) -> DataFrame:
     return premium.earned_premium(_mart(spark, root))
@@ -199,6 +213,10 @@ def approx_premium_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return premium.approx_premium_quantiles(_mart(spark, root))
 
 
+def booked_earned_premium_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return premium.booked_earned_premium_by_month(_mart(spark, root))
+
+
 # ---- ledger and billing ---------------------------------------------------
 def financial_transactions_report(spark: SparkSession, root: str) -> DataFrame:
     """Ledger lines of the default window, also written as ``financial_txns_<start>-<end>.csv``."""
@@ -305,6 +323,14 @@ def ultimate_loss_by_accident_year(spark: SparkSession, root: str) -> DataFrame:
     return claims.ultimate_loss_by_accident_year(_mart(spark, root))
 
 
+def claims_incurred(spark: SparkSession, root: str) -> DataFrame:
+    return claims.claims_incurred(_mart(spark, root))
+
+
+def claim_frequency_rating(spark: SparkSession, root: str) -> DataFrame:
+    return rating.claim_frequency_rating(_mart(spark, root))
+
+
 # ---- custom fields --------------------------------------------------------
 def custom_field_changes(spark: SparkSession, root: str) -> DataFrame:
     return fields.custom_field_changes(_mart(spark, root))
@@ -350,6 +376,14 @@ def mart_load(spark: SparkSession, root: str) -> DataFrame:
     return conform.mart_load(_mart(spark, root), work_dir(spark, "mart_load", root))
 
 
+def mart_pseudonymise(spark: SparkSession, root: str) -> DataFrame:
+    """A copy of the mart without personal data. The secret is the setting
+    ``covermart.pseudonym.secret``; without one a new secret is drawn and forgotten, so
+    the pseudonyms of two copies have nothing in common."""
+    secret = spark.conf.get("covermart.pseudonym.secret", None) or secrets.token_hex(32)
+    return privacy.mart_pseudonymise(_mart(spark, root), work_dir(spark, "mart_pseudonymise", root), secret)
+
+
 # ---- writers and streams --------------------------------------------------
 def report_pack(spark: SparkSession, root: str) -> DataFrame:
     return _report_pack(_mart(spark, root), work_dir(spark, "report_pack", root))

@@ -16,7 +16,7 @@ from covermart import defaults as D
 from covermart.functions.money import from_share, share
 from covermart.functions.temporal import floor_div, in_window, local_year, overlap_ms
 from covermart.operators.intervals import covering_period
-from covermart.operators.latest import latest_element
+from covermart.operators.latest import latest_element, latest_per_key
 from covermart.operators.lookup import match_reversals
 from covermart.sources.mart import Mart
 
@@ -315,3 +315,29 @@ def ultimate_loss_by_accident_year(m: Mart, valuation_year: int = D.VALUATION_YE
     ultimate = F.col("paid_loss").cast("double") * F.col("development_factor")
     return rows.select("accident_year", "paid_loss", "development_factor", ultimate.alias("ultimate_loss"),
                        (ultimate - F.col("paid_loss").cast("double")).alias("unpaid_loss"))
+
+
+def claims_incurred(m: Mart, as_of: int = D.AS_OF) -> DataFrame:
+    """What each live claim costs as of an instant: paid, still reserved, and both.
+
+    Paid amounts include reversals. A reserve holds the amount of its newest revision,
+    whatever has been paid since; one that several sub-claims name counts for each.
+    """
+    def known(table: DataFrame) -> DataFrame:
+        return table.filter(F.col("created_timestamp") <= F.lit(as_of))
+
+    subs = known(m.sub_claim).select("claim_locator", F.col("locator").alias("sub_claim_locator"), "loss_reserve_id", "expense_reserve_id")
+    paid = (known(m.claim_payable).groupBy("sub_claim_locator", F.concat(F.lit("paid_"), "reserve_type").alias("part"))
+            .agg(F.sum("amount").alias("amount")).join(subs, "sub_claim_locator"))
+    reserves = latest_per_key(known(m.reserve_revision), ["reserve_id"], ["created_timestamp", "id"], ["amount"])
+    named = F.array(*(F.struct(F.lit(f"reserved_{kind}").alias("part"), F.col(f"{kind}_reserve_id").alias("reserve_id"))
+                      for kind in ("loss", "expense")))
+    reserved = subs.select("claim_locator", F.inline(named)).join(reserves, "reserve_id")
+    parts = ("paid_loss", "paid_expense", "reserved_loss", "reserved_expense")
+    costs = (paid.select("claim_locator", "part", "amount").union(reserved.select("claim_locator", "part", "amount"))
+             .groupBy("claim_locator").agg(*(F.sum(F.when(F.col("part") == p, F.col("amount"))).alias(p) for p in parts)))
+    claims = known(m.claim).filter(~F.col("discarded")).select(F.col("locator").alias("claim_locator"), "policy_locator", "product_name")
+    currencies = m.policy.select(F.col("locator").alias("policy_locator"), "currency")
+    return (claims.join(costs, "claim_locator", "left").join(currencies, "policy_locator", "left")
+            .select("claim_locator", "policy_locator", "product_name", "currency", *(F.coalesce(p, _zero()).cast(SUM).alias(p) for p in parts))
+            .withColumn("incurred", sum((F.col(p) for p in parts[1:]), F.col(parts[0])).cast(SUM)))

@@ -8,15 +8,17 @@ reduced inside each task and never shuffled whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from covermart import defaults as D
 from covermart.functions.money import from_share, prorate, share
 from covermart.functions.temporal import (
-    format_month, format_ymd, in_window, known_at, now_millis, overlap_ms, whole_days)
-from covermart.operators.intervals import explode_months_touched
+    format_month, format_ymd, in_window, known_at, month_start_ms, now_millis, overlap_ms, whole_days)
+from covermart.operators.intervals import explode_months_touched, first_instant, month_label
 from covermart.sources.mart import Mart
 
 SUM = DecimalType(28, 2)
@@ -288,3 +290,59 @@ def unearned_premium_rollforward(m: Mart, offset: str = D.REPORT_OFFSET) -> Data
                                                     + F.col("earned_premium"), 6))
             .select("product_name", "currency", "month", "opening_unearned", "written_premium",
                     "earned_premium", "closing_unearned"))
+
+
+def booked_earned_premium_by_month(m: Mart, first_month: str = D.FIRST_MONTH, months: int = D.MONTH_COUNT,
+                                   offset: str = D.REPORT_OFFSET) -> DataFrame:
+    """Earned premium to book in each month's accounts, per product and currency.
+
+    ``earned_current`` is earned within the month by the versions on record at its end.
+    ``earned_prior`` corrects earlier months: what versions recorded in the month had
+    earned before it, less what versions replaced in it had. Together, over all
+    months, they are the change in total earned premium on record.
+
+    A version has rows only for the months in which it earns, is issued or is
+    replaced, and these are summed in each task before the shuffle.
+    """
+    def month_of(ms: str | Column) -> Column:
+        return first_instant((F.col(ms) if isinstance(ms, str) else ms) + F.lit(1), first_month, offset) - 1
+
+    versions = (m.peril_characteristics.filter(F.col("issued_timestamp").isNotNull())
+                .select("policy_locator", "premium", "start_timestamp", "end_timestamp", month_of("issued_timestamp").alias("issued"),
+                        # Replaced at a month's first instant, it is off record at the end of the month before.
+                        (first_instant(F.col("replaced_timestamp"), first_month, offset) - 1).alias("replaced"),
+                        month_of("start_timestamp").alias("begun"),
+                        month_of(F.greatest("start_timestamp", F.col("end_timestamp") - 1)).alias("ended"))
+                .join(_policies(m, "product_name", "currency"), "policy_locator"))
+    low = F.greatest("begun", "issued", F.lit(0))
+    high = F.least("ended", F.col("replaced") - 1, F.lit(months - 1))
+    earning = F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<int>"))
+    changing = F.filter(F.array("issued", "replaced"), lambda i: (i >= 0) & (i < months))
+    # Month -1 has no amounts: it keeps products whose versions lie outside the months.
+    rows = versions.withColumn("i", F.explode(F.array_union(F.array(F.lit(-1)), F.array_union(earning, changing))))
+    year, month = map(int, first_month.split("-"))
+    first = F.lit(dt.date(year, month, 1))
+
+    def earned(i: Column) -> Column:
+        t = month_start_ms(F.add_months(first, i), offset)
+        partly = prorate(F.col("premium"), t - F.col("start_timestamp"), F.col("end_timestamp") - F.col("start_timestamp"))
+        return F.when(t <= F.col("start_timestamp"), F.lit(0)).when(t >= F.col("end_timestamp"), F.col("premium")).otherwise(partly)
+
+    kept = F.col("replaced").isNull()
+    i = F.col("i")
+    at_start = (i > F.col("issued")) & (kept | (i <= F.col("replaced")))
+    at_end = (i >= F.col("issued")) & (kept | (i < F.col("replaced")))
+    rows = (rows.withColumn("before", earned(i)).withColumn("after", earned(i + 1))
+            .select("product_name", "currency", "i", F.when((i >= 0) & at_end, F.col("after") - F.col("before")).alias("current"),
+                    F.when((i >= 0) & at_end & ~at_start, F.col("before")).when((i >= 0) & at_start & ~at_end, -F.col("before")).alias("prior")))
+    sums = rows.groupBy("product_name", "currency", "i").agg(F.sum("current").alias("current"), F.sum("prior").alias("prior"))
+    series = (sums.groupBy("product_name", "currency")
+              .agg(F.map_from_entries(F.collect_list(F.struct("i", F.struct("current", "prior")))).alias("sums"))
+              .select("product_name", "currency", "sums", F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("i")))
+
+    def amount(part: str) -> Column:
+        return F.coalesce(F.try_element_at("sums", F.col("i"))[part], F.lit(0)).cast(SUM)
+
+    return (series.select("product_name", "currency", month_label(F.col("i") + F.lit(year * 12 + month - 1)).alias("month"),
+                          amount("current").alias("earned_current"), amount("prior").alias("earned_prior"))
+            .withColumn("earned_booked", (F.col("earned_current") + F.col("earned_prior")).cast(SUM)))

@@ -1,4 +1,4 @@
-"""The mart: twelve named tables read lazily and conformed to declared schemas.
+"""The mart: named tables read lazily and conformed to declared schemas.
 
 A :class:`Mart` can be read from Parquet files, a catalog database or a JDBC
 source, or wrap DataFrames that already exist. Reading is lazy; each table is

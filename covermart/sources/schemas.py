@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve mart tables.
+"""Declared schemas of the mart tables.
 
 Instants are epoch milliseconds (``bigint``), money is ``decimal(18,2)``,
 locators are opaque strings. The first column of each table is its key.
@@ -66,9 +66,20 @@ SCHEMAS: dict[str, T.StructType] = {
     "claim_payable": _struct(
         ("locator", _S), ("sub_claim_locator", _S), ("amount", MONEY), ("reserve_type", _S),
         ("recipient", _S), ("comment", _S), ("reversed_locator", _S), ("created_timestamp", _L)),
+    "policyholder": _struct(
+        ("locator", _S), ("first_name", _S), ("last_name", _S), ("birth_date", _S), ("email", _S),
+        ("phone", _S), ("address", _S), ("segment", _S), ("created_timestamp", _L)),
+    "reserve_revision": _struct(
+        ("id", _L), ("reserve_id", _S), ("amount", MONEY), ("created_timestamp", _L)),
+    "renewal_offer": _struct(
+        ("locator", _S), ("policy_locator", _S), ("premium", MONEY), ("start_timestamp", _L),
+        ("end_timestamp", _L), ("created_timestamp", _L), ("accepted_timestamp", _L)),
 }
 
-TABLES = tuple(SCHEMAS)
+ALL_TABLES = tuple(SCHEMAS)
+# Tables that a mart may lack. Loads and reference checks cover the others.
+OPTIONAL_TABLES = ("policyholder", "reserve_revision", "renewal_offer")
+TABLES = tuple(t for t in ALL_TABLES if t not in OPTIONAL_TABLES)
 
 # Reference columns and the table each one names. ``peril_locator`` names an
 # element of ``exposure.perils``; ``characteristics_locator`` names a version

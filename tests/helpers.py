@@ -5,7 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 from covermart.sources.mart import Mart
-from covermart.sources.schemas import SCHEMAS, TABLES
+from covermart.sources.schemas import SCHEMAS, ALL_TABLES
 
 DAY = 86_400_000
 
@@ -17,7 +17,7 @@ def money(x) -> Decimal:
 def make_mart(spark, **tables) -> Mart:
     """A mart whose tables hold the given rows (dicts; missing columns NULL)."""
     frames = {}
-    for name in TABLES:
+    for name in ALL_TABLES:
         schema = SCHEMAS[name]
         rows = [tuple(row.get(f) for f in schema.fieldNames()) for row in tables.get(name, [])]
         frames[name] = spark.createDataFrame(rows, schema)

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-from covermart.sources.schemas import TABLES
+from covermart.sources.schemas import ALL_TABLES
 
 
 def normalize(value):
@@ -41,7 +41,7 @@ def normalize(value):
 
 def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in TABLES:
+    for t in ALL_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
