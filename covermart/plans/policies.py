@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from covermart import defaults as D
 from covermart.functions.temporal import floor_div, format_month, now_millis
-from covermart.operators.intervals import explode_month_instants, first_instant, month_label, months_touched
+from covermart.operators.intervals import first_instant, month_label, months_touched
 from covermart.operators.latest import latest_per_key
 from covermart.operators.lookup import Keys, restrict
 from covermart.sources.mart import Mart
@@ -144,28 +144,59 @@ def policy_status_counts(m: Mart, as_of: int = D.AS_OF) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("policy_count")))
 
 
+def _status_events(m: Mart, first_month: str, months: int) -> DataFrame:
+    """Each policy's status events as an array of ``i, type`` in order of ``i``, the
+    first month start (from ``first_month``, 0 to ``months``) by which it is in effect.
+
+    Of the events between two month starts only the last shows at the second, so each
+    policy keeps at most one a month, chosen before the shuffle.
+    """
+    i = F.greatest(first_instant(F.col("effective_timestamp"), first_month), F.lit(0))
+    last = F.max(F.struct("effective_timestamp", "issued_timestamp", "locator", "type"))
+    return (_status_mods(m).filter(F.col("effective_timestamp").isNotNull()).withColumn("i", i).filter(F.col("i") <= months)
+            .groupBy("policy_locator", "i").agg(last["type"].alias("type"))
+            .groupBy("policy_locator").agg(F.array_sort(F.collect_list(F.struct("i", "type"))).alias("events")))
+
+
 def policy_status_by_month(m: Mart, first_month: str = D.FIRST_MONTH,
                            months: int = D.MONTH_COUNT) -> DataFrame:
     """Policy status counts per product at the start of each reported month.
 
-    Each status-bearing modification is a candidate for every reported month
-    start at or after its effective time (at most ``months`` of them); the
-    latest candidate per (policy, month) is taken with a partial aggregate,
-    so a policy with many modifications is reduced inside each task. Open
-    grace periods are tested on the policy row for the same instants.
+    A status holds until the policy's next status event, so only its beginning and end
+    are counted, and running totals give the months between. An open grace period
+    takes the place of the status at the month starts within it.
     """
-    mods = explode_month_instants(_status_mods(m), F.col("effective_timestamp"), None,
-                                  first_month, months)
-    latest = latest_per_key(mods, ["policy_locator", "month", "t"],
-                            ["effective_timestamp", "issued_timestamp", "locator"], ["type"])
-    pol = m.policy.select(F.col("locator").alias("policy_locator"), "product_name", "grace_periods")
-    joined = latest.join(pol, "policy_locator", "left")
-    in_grace = F.exists(F.coalesce("grace_periods", F.array()),
-                        lambda g: (g["start_timestamp"] <= F.col("t")) & (g["end_timestamp"] >= F.col("t"))
-                        & g["settled_timestamp"].isNull())
-    status = F.when(in_grace, F.lit(IN_GRACE)).otherwise(_status_label(F.col("type")))
-    return (joined.groupBy("month", "product_name", status.alias("current_status"))
-            .agg(F.count(F.lit(1)).alias("policy_count")))
+    events = _status_events(m, first_month, months - 1)
+    policies = m.policy.select(F.col("locator").alias("policy_locator"), "product_name", "grace_periods")
+
+    def in_grace(g: Column) -> Column:
+        low = F.greatest(first_instant(g["start_timestamp"], first_month), F.get("events", F.lit(0))["i"])
+        high = F.least(first_instant(g["end_timestamp"] + F.lit(1), first_month) - 1, F.lit(months - 1))
+        return F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<int>"))
+
+    def step(i: Column, status: Column, n: int) -> Column:
+        return F.struct(i.cast("int").alias("i"), status.alias("current_status"), F.lit(n).alias("n"))
+
+    def holds(event: Column, n: Column) -> Column:
+        status, following = _status_label(event["type"]), F.get("events", n + 1)
+        return F.array(step(event["i"], status, 1), step(following["i"], status, -1))
+
+    def replaced(i: Column) -> Column:
+        status = _status_label(F.array_max(F.filter("events", lambda e: e["i"] <= i))["type"])
+        return F.array(step(i, status, -1), step(i + 1, status, 1), step(i, F.lit(IN_GRACE), 1), step(i + 1, F.lit(IN_GRACE), -1))
+
+    unsettled = F.filter("grace_periods", lambda g: g["settled_timestamp"].isNull() & g["start_timestamp"].isNotNull() & g["end_timestamp"].isNotNull())
+    instants = F.array_distinct(F.flatten(F.transform(F.coalesce(unsettled, F.array()), in_grace)))
+    steps = F.flatten(F.concat(F.transform("events", holds), F.transform(instants, replaced)))
+    series = (events.join(policies, "policy_locator", "left").select("product_name", F.inline(steps)).filter(F.col("i") < months)
+              .groupBy("product_name", "current_status", "i").agg(F.sum("n").alias("n"))
+              .groupBy("product_name", "current_status").agg(F.collect_list(F.struct("i", "n")).alias("steps"))
+              .select("product_name", "current_status", "steps", F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("i")))
+    so_far = F.aggregate(F.filter("steps", lambda s: s["i"] <= F.col("i")), F.lit(0).cast("bigint"), lambda total, s: total + s["n"])
+    year, month = map(int, first_month.split("-"))
+    return (series.select(month_label(F.col("i") + F.lit(year * 12 + month - 1)).alias("month"), "product_name", "current_status",
+                          so_far.alias("policy_count"))
+            .filter(F.col("policy_count") > 0))
 
 
 def modification_counts_by_month(m: Mart) -> DataFrame:
@@ -244,17 +275,13 @@ def policy_movement_by_month(m: Mart, first_month: str = D.FIRST_MONTH, months:
     at a month's end are new (the term began in the month) or reinstated; those in
     force only at its start are cancelled, lapsed or expired.
 
-    Of the events between two month starts only the last shows at the second, so
-    each policy keeps at most one a month, chosen before the shuffle. Between them
-    its status holds for a run of month starts, and only the ends of a run are
-    counted as movements.
+    Between two of its events a policy's status holds for a run of month starts, and
+    only the ends of a run are counted as movements.
     """
     def at(ms: str) -> Column:
         return first_instant(F.col(ms), first_month)
 
-    events = (_status_mods(m).filter(F.col("effective_timestamp").isNotNull()).withColumn("i", F.greatest(at("effective_timestamp"), F.lit(0))).filter(F.col("i") <= months)
-              .groupBy("policy_locator", "i").agg(F.max(F.struct("effective_timestamp", "issued_timestamp", "locator", "type"))["type"].alias("type"))
-              .groupBy("policy_locator").agg(F.array_sort(F.collect_list(F.struct("i", "type"))).alias("events")))
+    events = _status_events(m, first_month, months)
     before = F.array(F.struct(F.lit(-1).alias("i"), F.lit(None).cast("string").alias("type")))
     policies = (m.policy.filter(F.col("issued_timestamp").isNotNull())
                 .select(F.col("locator").alias("policy_locator"), "product_name", at("policy_start_timestamp").alias("begin"),

@@ -17,11 +17,13 @@ from pyspark.sql.types import DecimalType
 
 from covermart import defaults as D
 from covermart.functions.temporal import format_ymd, offset_ms
+from covermart.sinks.versions import versions
 from covermart.sources.schemas import SCHEMAS
 
 LEDGER_COLUMNS = SCHEMAS["financial_transaction"].fieldNames()
 # Lines arrive up to 60 days late; the watermark allows a day more.
 DEFAULT_DELAY = "61 days"
+TOTALS_SCHEMA = "day string, type string, amount decimal(28,2), line_count bigint, batch_id bigint"
 
 
 def read_ledger_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -82,16 +84,23 @@ def daily_totals(lines: DataFrame, delay: str = DEFAULT_DELAY, offset: str = D.R
 
 def run_daily_totals(lines: DataFrame, updates_path: str, checkpoint_path: str,
                      delay: str = DEFAULT_DELAY, offset: str = D.REPORT_OFFSET,
-                     available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True, merge_every: int = 100) -> StreamingQuery:
     """Keep running daily totals: each micro-batch's changed groups are written
     (update mode) to ``updates_path/batch_id=<n>``. Rewriting a replayed
-    batch id replaces its folder, so restarts never count a line twice."""
+    batch id replaces its folder, so restarts never count a line twice.
+
+    After every ``merge_every`` batches all current totals are written as one table,
+    ``_merged/v<n>``, and readers need only the batches since. Older ones stay until
+    the folder's owner removes them."""
     totals = daily_totals(lines, delay, offset)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.select(format_ymd("_day_start", offset, "-").alias("day"), "type",
                       F.col("amount").cast(DecimalType(28, 2)).alias("amount"), "line_count")
          .write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}"))
+        if (batch_id + 1) % merge_every == 0:
+            merged = _merged_totals(batch.sparkSession, updates_path, before=batch_id)
+            merged.write.mode("overwrite").parquet(f"{updates_path}/_merged/v{batch_id}")
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_path))
@@ -99,9 +108,18 @@ def run_daily_totals(lines: DataFrame, updates_path: str, checkpoint_path: str,
     return writer.start()
 
 
+def _merged_totals(spark: SparkSession, updates_path: str, before: int | None = None) -> DataFrame:
+    """Each group as its last batch left it, from the newest merged table (one older
+    than batch ``before``) and the batches since."""
+    merged = [n for n, done in versions(spark, f"{updates_path}/_merged").items() if done and (before is None or n < before)]
+    updates = spark.read.schema(TOTALS_SCHEMA).parquet(updates_path)
+    if merged:
+        table = spark.read.parquet(f"{updates_path}/_merged/v{max(merged)}")
+        updates = updates.filter(F.col("batch_id") > max(merged)).unionByName(table)
+    return (updates.groupBy("day", "type").agg(F.max(F.struct("batch_id", "amount", "line_count")).alias("last"))
+            .select("day", "type", "last.*"))
+
+
 def current_daily_totals(spark: SparkSession, updates_path: str) -> DataFrame:
-    """Latest value of every (day, type) from the update log."""
-    updates = spark.read.parquet(updates_path)
-    best = F.max(F.struct("batch_id", "amount", "line_count")).alias("_b")
-    return (updates.groupBy("day", "type").agg(best)
-            .select("day", "type", F.col("_b.amount").alias("amount"), F.col("_b.line_count").alias("line_count")))
+    """The current total of every (day, type)."""
+    return _merged_totals(spark, updates_path).drop("batch_id")

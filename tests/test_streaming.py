@@ -52,13 +52,14 @@ def test_ingest_each_id_once_across_restarts(spark):
     assert sorted(r.id for r in got.collect()) == [1, 2, 3, 4, 5]
 
 
-def test_daily_totals_match_batch_after_restart(spark):
+@pytest.mark.parametrize("merge_every", [100, 2, 1])
+def test_daily_totals_match_batch_after_restart(spark, merge_every):
     base = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     src, updates, ckpt = f"{base}/in", f"{base}/updates", f"{base}/ckpt"
     _write(spark, src, "b1", [_line(1, 100, 10), _line(2, 100, 20, "tax"), _line(3, 130, 5)])
-    ledger_stream.run_daily_totals(ledger_stream.read_ledger_stream(spark, src), updates, ckpt).awaitTermination()
+    ledger_stream.run_daily_totals(ledger_stream.read_ledger_stream(spark, src), updates, ckpt, merge_every=merge_every).awaitTermination()
     _write(spark, src, "b2", [_line(4, 100, 1), _line(1, 100, 10), _line(5, 131, 2)])
-    ledger_stream.run_daily_totals(ledger_stream.read_ledger_stream(spark, src), updates, ckpt).awaitTermination()
+    ledger_stream.run_daily_totals(ledger_stream.read_ledger_stream(spark, src), updates, ckpt, merge_every=merge_every).awaitTermination()
     got = {(r.day, r.type): (r.amount, r.line_count)
            for r in ledger_stream.current_daily_totals(spark, updates).collect()}
     lines = spark.read.parquet(src).dropDuplicates(["id"])
