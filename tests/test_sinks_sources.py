@@ -4,7 +4,9 @@ import csv
 import os
 import tempfile
 
-from covermart.sinks.csv import write_csv_report
+from pyspark.sql import functions as F
+
+from covermart.sinks.csv import in_stored_order, write_csv_report
 from covermart.sinks.pack import pack_files, report_pack
 from covermart.sources.mart import Mart
 from tests.conftest import data_root
@@ -25,6 +27,21 @@ def test_csv_report_round_trip(spark):
     assert [f for f in os.listdir(os.path.dirname(path)) if not f.startswith(".")] == ["report.csv"]
 
 
+def test_stored_rows_are_copied_in_order_without_a_sort(spark, tmp_path):
+    path = str(tmp_path / "stored rows")
+    df = spark.range(40_000).select((F.lit(40_000) - F.col("id")).alias("n"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    df.repartitionByRange(5, "n").sortWithinPartitions("n").write.option("parquet.block.size", 65536).parquet(path)
+    most = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")  # several partitions a file
+    try:
+        rows = in_stored_order(spark.read.parquet(path))
+        assert rows.rdd.getNumPartitions() > 5
+        assert [r.n for r in rows.coalesce(1).collect()] == list(range(1, 40_001))
+        assert "Sort" not in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", most)
+
+
 def test_report_pack_writes_four_files(spark):
     m = Mart.from_parquet(spark, data_root("sf0.001"))
     out = tempfile.mkdtemp(prefix="pack-", dir="/tmp") + "/pack"
