@@ -30,7 +30,7 @@ def fields_json_by_version(m: Mart) -> DataFrame:
 
 def fields_flatten(m: Mart) -> DataFrame:
     """Every version's fields as a map of flat names (``group[k].field``) to values."""
-    return flatten_fields(_non_group(m))
+    return flatten_fields(_non_group(m), row_count=m.characteristics_field.count())
 
 
 def field_catalog(m: Mart) -> DataFrame:

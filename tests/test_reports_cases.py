@@ -5,6 +5,7 @@ Every row here is made up for the test; locators are short readable names.
 
 from decimal import Decimal
 
+from covermart.operators import fields as field_operators
 from covermart.plans import claims, coverage, fields, ledger, policies, premium, quality
 from tests.helpers import DAY, make_mart, money
 
@@ -327,3 +328,12 @@ def test_window_end_boundaries(spark):
     rows = premium.issued_written_premium(m, d(0), d(10), d(10)).collect()
     assert [(r.per_locator, r.premium) for r in rows] == [("R1", Decimal("5.00"))]
     assert premium.issued_written_premium(m, d(0), d(9), d(10)).count() == 0
+
+
+def test_many_fields_are_spread_over_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(field_operators, "ROWS_PER_TASK", 10)
+    rows = spark.range(400).selectExpr("id", "if(id < 0, 'peril', 'policy') AS level", "concat('v', id DIV 2) AS characteristics_locator", "CAST(NULL AS string) AS parent_name",
+                                       "CAST(NULL AS string) AS parent_locator", "concat('f', id % 2) AS field_name", "string(id) AS field_value")
+    flat = field_operators.flatten_fields(rows, row_count=400)
+    assert flat.rdd.getNumPartitions() == 40
+    assert {r.characteristics_locator: r.fields for r in flat.collect()} == {f"v{i}": {"f0": str(2 * i), "f1": str(2 * i + 1)} for i in range(200)}
