@@ -10,33 +10,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from covermart.operators.dedupe import rows_of_keys, split_conflicts, unused_name
+from covermart.operators.dedupe import BROADCAST_VALUES, repeated_keys, rows_of_keys, split_conflicts, unused_name
 from covermart.plans.quality import dangling_values, reference_columns, reference_target
 from covermart.sources.mart import Mart
 from covermart.sources.schemas import SCHEMAS, TABLES
 
 
-def ledger_dedupe(m: Mart) -> tuple[DataFrame, DataFrame]:
-    """(one row per id whose copies are all identical, every row of ids whose copies differ)."""
+def ledger_dedupe(m: Mart, repeated: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(one row per id whose copies are all identical, every row of ids whose copies differ).
+
+    ``repeated`` holds the ids delivered more than once, if they are known already."""
     ledger = m.financial_transaction.select(*SCHEMAS["financial_transaction"].fieldNames())
-    clean, conflicting = split_conflicts(ledger, "id")
-    return clean, rows_of_keys(ledger, conflicting, "id")
+    repeated = repeated_keys(ledger, "id") if repeated is None else repeated
+    clean, conflicting = split_conflicts(ledger, "id", repeated)
+    # Conflicts are among the repeated ids: other rows are dropped before any shuffle.
+    several = rows_of_keys(ledger, repeated, "id")
+    return clean, rows_of_keys(several, conflicting, "id")
 
 
 def write_ledger_dedupe(m: Mart, out_dir: str) -> DataFrame:
     """Write ``conformed`` and ``quarantine`` ledger tables under ``out_dir``
-    and return the conformed table as written."""
-    spark = m.policy.sparkSession
-    clean, quarantine = ledger_dedupe(m)
+    and return the conformed table as written.
+
+    Few ids are delivered more than once. They are found first, so that the other
+    lines go from the scan to the table without a shuffle."""
+    spark = m.financial_transaction.sparkSession
+    repeated = repeated_keys(m.financial_transaction, "id").persist(StorageLevel.MEMORY_AND_DISK)
+    small = repeated.count() <= BROADCAST_VALUES
+    clean, quarantine = ledger_dedupe(m, F.broadcast(repeated) if small else repeated)
     clean.write.mode("overwrite").parquet(f"{out_dir}/conformed")
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    repeated.unpersist()
     return spark.read.parquet(f"{out_dir}/conformed")
 
 
-# Up to this many dangling values (some 100 MB) are broadcast to the tables' checks.
-BROADCAST_VALUES = 1_000_000
-
-
 def _checked(m: Mart, table: str, missing: DataFrame, small: bool) -> tuple[DataFrame, str]:
     """Rows of ``table`` with an added column, and that column's name: NULL when the
     row is kept, else the failed checks (missing key, dangling reference columns).

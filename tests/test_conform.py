@@ -3,7 +3,9 @@
 from collections import Counter
 
 import duckdb
+from pyspark.sql import functions as F
 
+from covermart.operators.dedupe import repeated_keys, split_conflicts
 from covermart.plans import conform
 from covermart.sources.mart import Mart
 from tests.conftest import data_root
@@ -63,3 +65,16 @@ def test_ledger_dedupe_conflicts_quarantined(spark):
     clean, quarantine = conform.ledger_dedupe(m)
     assert sorted(r.id for r in clean.collect()) == [1, 3]
     assert sorted((r.id, r.policy_locator) for r in quarantine.collect()) == [(2, "b"), (2, "c")]
+
+
+def test_rows_of_single_keys_are_not_shuffled(spark):
+    rows = [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (3, None), (4, "d"), (None, "n"), (None, "n")]
+    df = spark.createDataFrame(rows, "id bigint, policy_locator string")
+    repeated = repeated_keys(df, "id")
+    assert Counter(r.id for r in repeated.collect()) == Counter([1, 2, None])
+    for keys in (None, repeated, F.broadcast(repeated)):
+        clean, conflicting = split_conflicts(df, "id", keys)
+        assert Counter(map(tuple, clean.collect())) == Counter([(1, "a"), (3, None), (4, "d"), (None, "n")])
+        assert [r.id for r in conflicting.collect()] == [2]
+    single = clean._jdf.queryExecution().optimizedPlan().children().head().toString()
+    assert "LeftAnti" in single and "rightHint=(strategy=broadcast)" in single
