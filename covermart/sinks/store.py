@@ -6,8 +6,8 @@ time are listed in one small table, ``_state/v<n>``; its newest complete version
 what readers see, so a merge switches every table at once, and one that breaks off
 leaves all of them as they were.
 
-A merge compares keys and row hashes with what is stored. New rows become new
-parts. Months with changed rows are written again without the old rows; all other
+A merge compares keys and row hashes with what is stored, and fetches whole rows
+only for keys that are new or changed. New rows become new parts. Months with changed rows are written again without the old rows; all other
 months stay where they are.
 
 Parts that no version refers to any more, or that a broken merge left, stay until
@@ -25,9 +25,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.storagelevel import StorageLevel
 
 from covermart.functions.temporal import format_month
-from covermart.operators.dedupe import row_digest, unused_name
+from covermart.operators.dedupe import BROADCAST_VALUES, row_digest, unused_name
 from covermart.sinks.versions import newest, versions
 from covermart.sources.mart import Mart
 
@@ -93,19 +94,36 @@ def _merge_table(extract: DataFrame, how: Stored, folder: str, place: str, parts
     and how many rows were inserted and updated."""
     spark, columns = extract.sparkSession, extract.columns
     schema = StructType([StructField(f.name, f.dataType) for f in extract.schema])
-    digest, kind, was_in, month = (unused_name(columns, stem) for stem in ("digest", "kind", "was_in", "month"))
+    digest, kind, was_in, month, copies = (unused_name(columns, stem) for stem in ("digest", "kind", "was_in", "month", "copies"))
     rows = extract.filter(F.col(how.key).isNotNull()).withColumn(digest, row_digest(schema))
-    stored = _read(spark, folder, parts, schema) if any(p.path for p in parts) else extract.filter(F.lit(False))
-    known = stored.select(F.col(how.key), row_digest(schema).alias("known"), _month(how.time).alias(was_in))
     # Keys and hashes are compared first; only rows that differ are fetched whole.
-    changed = (rows.groupBy(how.key).agg(F.max(digest).alias(digest)).join(known, how.key, "left")
-               .filter(F.col("known").isNull() | (F.col("known") != F.col(digest)))
-               .select(how.key, digest, F.when(F.col("known").isNull(), "inserted").otherwise("updated").alias(kind),
-                       F.coalesce(was_in, F.lit("none")).alias(was_in)))
-    new = rows.join(changed, [how.key, digest]).dropDuplicates([how.key, digest]).withColumn(month, _month(how.time))
+    time = F.lit(None).cast("long") if how.time is None else F.col(how.time)
+    keys = rows.groupBy(how.key).agg(F.max(digest).alias(digest), F.count(F.lit(1)).alias(copies), F.min(time).alias("since"), F.max(time).alias("until"))
+    first = not any(p.path for p in parts)
+    if first:  # every key is new: only those with several rows need a choice
+        picked = keys.filter(F.col(copies) > 1).select(how.key, digest, "since", "until")
+    else:
+        known = _read(spark, folder, parts, schema).select(F.col(how.key), row_digest(schema).alias("known"), _month(how.time).alias(was_in))
+        picked = (keys.join(known, how.key, "left").filter(F.col("known").isNull() | (F.col("known") != F.col(digest)))
+                  .select(how.key, digest, F.when(F.col("known").isNull(), "inserted").otherwise("updated").alias(kind),
+                          F.coalesce(was_in, F.lit("none")).alias(was_in), "since", "until"))
+    picked = picked.persist(StorageLevel.MEMORY_AND_DISK)
     labels = [kind, was_in, month]
-    # Rebalanced, a month is one file unless it is large.
-    new.select(*columns, *labels).hint("rebalance", *labels).write.partitionBy(*labels).parquet(f"{folder}/{place}/new")
+    try:
+        n, since, until = picked.agg(F.count(F.lit(1)), F.min("since"), F.max("until")).first()
+        wanted = picked.drop("since", "until")
+        wanted = F.broadcast(wanted) if n <= BROADCAST_VALUES else wanted
+        # Rows of other times than the picked ones are left out as they are scanned.
+        near = rows if how.time is None else rows.filter(F.col(how.time).isNull() | F.col(how.time).between(since, until))
+        new = near.join(wanted, [how.key, digest]).dropDuplicates([how.key, digest])
+        if first:
+            new = (rows.join(wanted.select(how.key), how.key, "left_anti").unionByName(new)
+                   .withColumn(kind, F.lit("inserted")).withColumn(was_in, F.lit("none")))
+        # Rebalanced, a month is one file unless it is large.
+        (new.withColumn(month, _month(how.time)).select(*columns, *labels).hint("rebalance", *labels)
+         .write.partitionBy(*labels).parquet(f"{folder}/{place}/new"))
+    finally:
+        picked.unpersist()
     written = spark.read.schema(StructType([*schema, *(StructField(c, StringType()) for c in labels)])).parquet(f"{folder}/{place}/new")
     counts = written.groupBy(*labels).count().collect()
 

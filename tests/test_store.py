@@ -63,6 +63,20 @@ def test_months_in_many_parts_are_joined(spark, tmp_path, monkeypatch):
     assert len(store._state(spark, str(tmp_path))["line"]) <= 4
 
 
+@pytest.mark.parametrize("most", [0, 1_000_000])
+def test_copies_that_differ_and_rows_without_time(spark, tmp_path, monkeypatch, most):
+    monkeypatch.setattr(store, "BROADCAST_VALUES", most)  # keys joined by a shuffle, or broadcast
+    rows = [(1, "x", None, 0, None), (1, "y", None, 0, None), (2, "x", None, None, None), (3, "x", None, DAY, None)]
+    one = {"line": TABLES["line"]}
+    assert counts(merge_extract({"line": extract(spark, rows)["line"]}, str(tmp_path), one))["line"] == (0, 3, 0, 0, 3)
+    taken = stored(spark, str(tmp_path))
+    assert len(taken) == 3 and all(taken[r] == 1 for r in rows[2:])
+    assert counts(merge_extract({"line": extract(spark, rows)["line"]}, str(tmp_path), one))["line"] == (3, 0, 0, 3, 3)
+    later = [*rows[:2], (2, "new", None, None, None), rows[3], (4, "x", None, 90 * DAY, None)]
+    assert counts(merge_extract({"line": extract(spark, later)["line"]}, str(tmp_path), one))["line"] == (3, 1, 1, 2, 4)
+    assert stored(spark, str(tmp_path)) == taken - Counter([rows[2]]) + Counter([later[2], later[4]])
+
+
 def test_added_column_reaches_stored_rows(spark, tmp_path):
     one = {"note": TABLES["note"]}
     merge_extract(extract(spark, FIRST, [(1, "t"), (2, "t")]), str(tmp_path), one)
